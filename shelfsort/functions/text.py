@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters that separate tokens: space, tab, line feed, carriage return,
@@ -61,22 +61,31 @@ def remove_words(tokens: Column, stop_words: Column) -> Column:
     return F.filter(tokens, lambda t: ~F.array_contains(stop_words, F.lower(t)))
 
 
-def term_counts(terms: Column) -> Column:
-    """Count repeats inside a term list: ``array<struct<term, tf>>``.
+def with_term_counts(df: DataFrame, terms: str, out: str) -> DataFrame:
+    """Add ``out``: the repeats of list column ``terms`` as ``array<struct<term, tf>>``.
 
     Sorts the list and reads the length of each run of equal terms, so a row
-    with n terms costs n log n and no shuffle is needed to count them.
+    with n terms costs n log n and no shuffle is needed to count them.  The
+    sorted list and the run starts are separate columns so that the lambda
+    functions read them once per row instead of recomputing them per element.
     """
-    s = F.array_sort(terms)
-    n = F.size(s)
-    starts = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i <= n) & ((i == 1) | (F.get(s, i - 1) != F.get(s, i - 2))),
-    )
-    return F.transform(
+    s, n, starts = f"_{out}_sorted", f"_{out}_n", f"_{out}_starts"
+    staged = df.withColumn(s, F.sort_array(F.col(terms))).withColumn(n, F.size(F.col(s)))
+    staged = staged.withColumn(
         starts,
-        lambda st, j: F.struct(
-            F.get(s, st - 1).alias("term"),
-            (F.coalesce(F.get(starts, j + 1), n + 1) - st).cast("long").alias("tf"),
+        F.filter(
+            F.sequence(F.lit(1), F.greatest(F.col(n), F.lit(1))),
+            lambda i: (i <= F.col(n)) & ((i == 1) | (F.get(F.col(s), i - 1) != F.get(F.col(s), i - 2))),
+        ),
+    )
+    counted = staged.withColumn(
+        out,
+        F.transform(
+            F.col(starts),
+            lambda st, j: F.struct(
+                F.get(F.col(s), st - 1).alias("term"),
+                (F.coalesce(F.get(F.col(starts), j + 1), F.col(n) + 1) - st).cast("long").alias("tf"),
+            ),
         ),
     )
+    return counted.drop(s, n, starts)

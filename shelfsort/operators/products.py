@@ -36,7 +36,7 @@ def current_products(feed: DataFrame) -> DataFrame:
     (id, row) group.
     """
     by_id = feed.select(*FEED_COLUMNS).repartition("id")
-    distinct_rows = by_id.groupBy(*FEED_COLUMNS).agg()
+    distinct_rows = by_id.distinct()
     latest = distinct_rows.groupBy("id").agg(
         F.max(_version_key()).alias("v"), F.count(F.lit(1)).alias("version_count")
     )
@@ -53,7 +53,7 @@ def current_from_history(history: DataFrame) -> DataFrame:
 
 def version_history(feed: DataFrame) -> DataFrame:
     """Every distinct version with its number and validity interval."""
-    distinct_rows = feed.select(*FEED_COLUMNS).repartition("id").groupBy(*FEED_COLUMNS).agg()
+    distinct_rows = feed.select(*FEED_COLUMNS).repartition("id").distinct()
     w = Window.partitionBy("id").orderBy(*[F.col(c).asc_nulls_first() for c in VERSION_ORDER])
     numbered = distinct_rows.select(
         "*",
@@ -76,14 +76,18 @@ def version_history(feed: DataFrame) -> DataFrame:
     )
 
 
-def fill_defaults(products: DataFrame) -> DataFrame:
-    """Normalise the label and fill missing fields with the defaults."""
+def fill_defaults(products: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Normalise the label and fill missing fields with the defaults.
+
+    ``keep`` names extra columns to carry along unchanged.
+    """
     return products.select(
         "id",
         normalise_label(F.col("product_group")).alias("product_group"),
         F.coalesce(F.col("main_text"), F.lit(DEFAULT_MAIN_TEXT)).alias("main_text"),
         F.coalesce(F.col("add_text"), F.lit(DEFAULT_ADD_TEXT)).alias("add_text"),
         F.coalesce(F.col("manufacturer"), F.lit(DEFAULT_MANUFACTURER)).alias("manufacturer"),
+        *keep,
     )
 
 

@@ -15,9 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfsort.workspace import workspace_root
+
 
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "idx") -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order`` (a total order)."""
+    workspace_root(df.sparkSession)  # makes sure the checkpoint folder is set
     ordered = df.orderBy(*order).checkpoint(eager=True)
     pid, mid = "_rank_pid", "_rank_mid"
     placed = ordered.select("*", F.spark_partition_id().alias(pid), F.monotonically_increasing_id().alias(mid))

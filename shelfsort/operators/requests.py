@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +22,17 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
     A single grouped aggregate; retries of one id meet in one task after the
     map-side partial aggregate has already folded them.
     """
-    first = F.min(F.struct("received_at", *PAYLOAD)).alias("r")
+    # Earliest receipt first; should copies disagree, the fuller payload
+    # (non-null over null, field by field) wins, so the result never depends
+    # on row order.
+    # ``epoch - received_at`` is an exact interval that grows as the receipt
+    # gets earlier, so one maximum picks the earliest receipt.
+    epoch = F.lit(datetime(1970, 1, 1)).cast(requests.schema["received_at"].dataType)
+    first = F.max(F.struct((epoch - F.col("received_at")).alias("before"), *PAYLOAD)).alias("r")
     return requests.groupBy("request_id").agg(first, F.count(F.lit(1)).alias("receipts")).select(
         "request_id",
         "r.sent_at",
-        "r.received_at",
+        (epoch - F.col("r.before")).alias("received_at"),
         "r.algorithm",
         "r.main_text",
         "r.add_text",

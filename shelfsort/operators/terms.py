@@ -16,7 +16,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsort.functions.text import remove_words, stop_word_array, term_counts, tokenize
+from shelfsort.functions.text import remove_words, stop_word_array, tokenize, with_term_counts
 from shelfsort.functions.vectors import sparse_parts
 from shelfsort.operators.joins import lookup_join
 from shelfsort.operators.ranking import rank_rows
@@ -58,43 +58,59 @@ def add_terms(df: DataFrame, words: Sequence[str]) -> DataFrame:
     )
 
 
+def _tagged(field: str, term_key: str, value_key: str, term_name: str):
+    # Each array entry becomes struct(field, term, tf); the field name is a
+    # constant captured per text field.
+    return lambda e: F.struct(
+        F.lit(field).alias("field"), e[term_key].alias(term_name), e[value_key].cast("long").alias("tf")
+    )
+
+
+def _unpack(df: DataFrame) -> DataFrame:
+    """One row per entry of ``_entries``; rows with no entries vanish.
+
+    ``inline_outer`` plus a null filter instead of ``inline``: for ``inline``
+    the optimizer infers a ``size(_entries) > 0`` filter and pushes it below
+    the projections, where it would rebuild the whole entry array once more.
+    """
+    keep = [c for c in df.columns if c != "_entries"]
+    return df.select(*keep, F.inline_outer("_entries")).filter(F.col("field").isNotNull())
+
+
 def term_frequency(with_terms: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Long form ``(id, *keep, field, term, tf)`` of the term lists."""
+    counted = with_terms
+    for field in TEXT_FIELDS:
+        counted = with_term_counts(counted, f"{field}_terms", f"_{field}_counts")
     entries = F.concat(
-        *[
-            F.transform(term_counts(F.col(f"{field}_terms")), lambda e, f=field: F.struct(F.lit(f).alias("field"), e["term"].alias("term"), e["tf"].alias("tf")))
-            for field in TEXT_FIELDS
-        ]
+        *[F.transform(F.col(f"_{field}_counts"), _tagged(field, "term", "tf", "term")) for field in TEXT_FIELDS]
     )
-    return with_terms.select("id", *keep, F.inline(entries))
+    return _unpack(counted.select("id", *keep, entries.alias("_entries")))
 
 
 def hashed_term_frequency(with_terms: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """Long form ``(id, field, bucket, tf)`` of Spark ML's ``HashingTF``.
 
     Uses the ML transformer itself (MurmurHash3, seed 42, on UTF-8 bytes), so
-    the buckets are those of the trained pipelines.
+    the buckets are those of the trained pipelines; colliding terms of one
+    field share a bucket and their counts add up.
     """
     hashed = with_terms
     for field in TEXT_FIELDS:
         hashed = HashingTF(
-            numFeatures=num_buckets, inputCol=f"{field}_terms", outputCol=f"{field}_vec"
+            numFeatures=num_buckets, inputCol=f"{field}_terms", outputCol=f"_{field}_vec"
         ).transform(hashed)
+        hashed = hashed.withColumn(f"_{field}_parts", sparse_parts(F.col(f"_{field}_vec")))
     entries = F.concat(
         *[
             F.transform(
-                F.arrays_zip(
-                    sparse_parts(F.col(f"{field}_vec"))["indices"].alias("i"),
-                    sparse_parts(F.col(f"{field}_vec"))["values"].alias("v"),
-                ),
-                lambda e, f=field: F.struct(
-                    F.lit(f).alias("field"), e["i"].alias("bucket"), e["v"].cast("long").alias("tf")
-                ),
+                F.arrays_zip(F.col(f"_{field}_parts.indices").alias("i"), F.col(f"_{field}_parts.values").alias("v")),
+                _tagged(field, "i", "v", "bucket"),
             )
             for field in TEXT_FIELDS
         ]
     )
-    return hashed.select("id", F.inline(entries))
+    return _unpack(hashed.select("id", entries.alias("_entries")))
 
 
 def document_frequency(train_tf: DataFrame, n_train: int) -> DataFrame:

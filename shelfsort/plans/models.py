@@ -22,6 +22,7 @@ from pyspark.ml.feature import (
     HashingTF,
     OneHotEncoder,
     RegexTokenizer,
+    SQLTransformer,
     StopWordsRemover,
     StringIndexer,
     VectorAssembler,
@@ -59,9 +60,15 @@ def feature_pipeline(
             )
         )
         stages.append(HashingTF(inputCol=f"{field_name}_terms", outputCol=f"{field_name}_vec", numFeatures=num_buckets))
+    # Category values become attribute names in the vector metadata, which
+    # may not be empty; a fixed prefix keeps every value (even "") distinct
+    # and non-empty without changing the frequency order.
+    stages.append(
+        SQLTransformer(statement="SELECT *, concat('m:', manufacturer) AS manufacturer_key FROM __THIS__")
+    )
     stages.append(
         StringIndexer(
-            inputCol="manufacturer", outputCol="manufacturer_idx", handleInvalid="keep",
+            inputCol="manufacturer_key", outputCol="manufacturer_idx", handleInvalid="keep",
             stringOrderType="frequencyDesc",
         )
     )
@@ -73,8 +80,14 @@ def feature_pipeline(
     else:
         raise ValueError(f"unknown manufacturer encoding {manufacturer_encoding!r}")
     stages.append(
-        VectorAssembler(inputCols=[f"{f}_vec" for f in TEXT_FIELDS] + [manufacturer_col], outputCol="features")
+        VectorAssembler(inputCols=[f"{f}_vec" for f in TEXT_FIELDS] + [manufacturer_col], outputCol="assembled")
     )
+    # The assembler names every one of the 2 * 262144 + m slots in the column
+    # metadata (megabytes of JSON carried by every plan, task and file that
+    # touches the column).  Re-projecting the vector through an expression
+    # leaves a column without that metadata; the models read the vector size
+    # from the data.
+    stages.append(SQLTransformer(statement="SELECT * EXCEPT (assembled), coalesce(assembled) AS features FROM __THIS__"))
     return Pipeline(stages=stages)
 
 

@@ -51,18 +51,43 @@ def route_aliases() -> dict[str, str]:
     return dict(_ALIASES)
 
 
+class UsedSlotsLogisticRegression(Estimator):
+    """Logistic regression fitted on the vector slots that training rows use.
+
+    With standardised features, a slot that is zero in every training row has
+    zero variance and keeps weight 0, so leaving it out gives the same
+    optimum.  Hashed features have 2 * 262144 slots of which a small share is
+    used; slicing them away shrinks the coefficient matrix that every
+    iteration broadcasts and aggregates.  The fitted model is a
+    ``PipelineModel`` of a ``VectorSlicer`` and the logistic regression
+    model, so it saves and loads like any Spark ML model.
+    """
+
+    def __init__(self, **params):
+        super().__init__()
+        self.lr_params = dict(
+            labelCol="label", maxIter=20, regParam=0.3, elasticNetParam=0.0, standardization=True,
+            tol=1e-6, fitIntercept=True, family="multinomial",
+        )
+        self.lr_params.update(params)
+
+    def _fit(self, dataset):
+        from pyspark.ml import PipelineModel
+        from pyspark.ml.feature import VectorSlicer
+        from pyspark.sql import functions as F
+
+        from shelfsort.functions.vectors import sparse_parts
+
+        slots = dataset.select(F.explode(sparse_parts(F.col("features"))["indices"]).alias("slot")).distinct()
+        used = sorted(r.slot for r in slots.collect())  # at most the vector length
+        slicer = VectorSlicer(inputCol="features", outputCol="used_features", indices=used)
+        lr = LogisticRegression(featuresCol="used_features", **self.lr_params)
+        model = lr.fit(slicer.transform(dataset))
+        return PipelineModel(stages=[slicer, model])
+
+
 def _logistic_regression() -> Estimator:
-    return LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        maxIter=20,
-        regParam=0.3,
-        elasticNetParam=0.0,
-        standardization=True,
-        tol=1e-6,
-        fitIntercept=True,
-        family="multinomial",
-    )
+    return UsedSlotsLogisticRegression()
 
 
 def _naive_bayes() -> Estimator:

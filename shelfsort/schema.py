@@ -1,4 +1,7 @@
-"""Column names, schemas and defaults shared by every job."""
+"""Column names, schemas and defaults shared by every job.
+
+Times are stored without time zone (``timestamp_ntz``, UTC wall clock).
+"""
 
 from __future__ import annotations
 
@@ -46,8 +49,8 @@ PRODUCT_SCHEMA = T.StructType(
 FEED_SCHEMA = T.StructType(
     PRODUCT_SCHEMA.fields
     + [
-        T.StructField("updated_at", T.TimestampType()),
-        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("updated_at", T.TimestampNTZType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
         T.StructField("feed_file", T.StringType()),
     ]
 )
@@ -66,8 +69,8 @@ TRAINING_FILE_SCHEMA = T.StructType(
 REQUEST_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
-        T.StructField("sent_at", T.TimestampType()),
-        T.StructField("received_at", T.TimestampType()),
+        T.StructField("sent_at", T.TimestampNTZType()),
+        T.StructField("received_at", T.TimestampNTZType()),
         T.StructField("algorithm", T.StringType()),
         T.StructField("main_text", T.StringType()),
         T.StructField("add_text", T.StringType()),

@@ -7,6 +7,7 @@ job never overwrites or removes anything it did not create in the same run.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -14,15 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def workspace_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir`` (or the context's)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder from ``spark.checkpoint.dir`` (or the context's).
+
+    A session in local mode without one (a laptop, a test) gets a fresh
+    temporary folder, since all of its tasks run on this machine.  On a
+    cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for "
-            "their tables, models and checkpoints"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs need a shared folder for "
+                "their tables, models and checkpoints"
+            )
+        root = tempfile.mkdtemp(prefix="shelfsort-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
