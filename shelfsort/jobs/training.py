@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsort.functions.messages import ACCURACY_LEAD, ALGORITHM_NAMES, number_text
 from shelfsort.plans import registry
+from shelfsort.plans.registry import UsedSlotsLogisticRegression
 from shelfsort.plans.models import (
     TrainedModels,
     attach_labels,
@@ -111,7 +111,7 @@ def model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def lr_fit_to_convergence(spark: SparkSession, base_dir: str, max_iter: int = 500, tol: float = 1e-9) -> DataFrame:
+def lr_fit_to_convergence(spark: SparkSession, base_dir: str, max_iter: int = 300, tol: float = 1e-10) -> DataFrame:
     """Regularised multinomial logistic regression fitted to its optimum.
 
     Same objective as the project's model (L2 0.3 on standardised weights,
@@ -126,10 +126,9 @@ def lr_fit_to_convergence(spark: SparkSession, base_dir: str, max_iter: int = 50
         features.transform(attach_labels(labelled, labels)).select("id", "split", "label", "features"),
         f"{run_dir}/features",
     )
-    lr = LogisticRegression(
-        maxIter=max_iter, tol=tol, regParam=0.3, elasticNetParam=0.0, standardization=True,
-        fitIntercept=True, family="multinomial",
-    )
+    # Same objective as the project's model, iterated to convergence, on the
+    # slots training rows use (unused slots have zero variance and weight 0).
+    lr = UsedSlotsLogisticRegression(maxIter=max_iter, tol=tol)
     model = lr.fit(featurised.filter(F.col("split") == "train"))
     scored = model.transform(featurised.filter(F.col("split") == "test"))
     per_class = scored.select("id", F.posexplode(vector_to_array(F.col("probability"))).alias("label", "probability"))
