@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfsort.operators import encode, terms
 from shelfsort.plans.preparation import ProductData
@@ -66,5 +65,4 @@ __all__ = [
     "assemble_features",
     "training_vocabulary",
     "top_terms_per_group",
-    "F",
 ]
