@@ -18,7 +18,10 @@ from shelfsort.plans.models import (
     score_rows,
     train_models,
 )
+from shelfsort.operators.evaluate import metric_rows
 from shelfsort.plans.preparation import ProductData
+from shelfsort.plans.term_bayes import train_slot_bayes
+from shelfsort.schema import NAIVE_BAYES
 from shelfsort.workspace import materialize, new_run_dir
 
 
@@ -37,7 +40,20 @@ def _reloaded_predictions(trained: TrainedModels, name: str) -> DataFrame:
 
 
 def train_naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _reloaded_predictions(train(spark, base_dir, ("nb",), "train_naive_bayes"), "nb")
+    """Naive Bayes on the hashed feature vector: fit, save, reload, score, evaluate.
+
+    The model is the multinomial Naive Bayes of the Spark ML pipeline (same
+    priors and slot log-probabilities over the full vector length), fitted as
+    sparse grouped sums; the test rows are scored by the reloaded model and
+    accuracy and weighted F1 go to the metrics table.
+    """
+    data = ProductData.load(spark, base_dir)
+    run_dir = new_run_dir(spark, "train_naive_bayes")
+    labelled = materialize(data.labelled, f"{run_dir}/labelled")
+    model, test, _ = train_slot_bayes(labelled, data.words, data.manufacturers, data.m, data.classes, run_dir)
+    pred = model.score(test, keep=("product_group",)).persist()
+    metric_rows(pred, NAIVE_BAYES, data.n_train).write.parquet(f"{run_dir}/metrics")
+    return pred.select("id", "product_group", "predicted_group", "probability")
 
 
 def train_logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -102,6 +102,16 @@ class TermNaiveBayes:
     classes: list[ClassInfo]
     priors: list[float]
     vocabulary_size: int
+    # Log-probability of a feature never seen in class c (T_cf = 0), used for
+    # scored features outside the table when the feature space is fixed
+    # (hashed slots); None ignores such features (term vocabulary).
+    absent: list[float] | None = None
+    # Rows of ``log_probs`` (features present in training), when that differs
+    # from the vocabulary size.
+    table_rows: int | None = None
+
+    def _absent(self, i: int) -> float:
+        return 0.0 if self.absent is None else self.absent[i]
 
     def tables(self) -> DataFrame:
         """Long model rows ``(product_group, kind, field, value, log_prob)``."""
@@ -129,11 +139,14 @@ class TermNaiveBayes:
         """
         keep = tuple(keep)
         joined = lookup_join(
-            features, self.log_probs, FEATURE_KEY, "left", table_rows=self.vocabulary_size
+            features, self.log_probs, FEATURE_KEY, "left", table_rows=self.table_rows or self.vocabulary_size
         )
         sums = joined.groupBy("id").agg(
             *[F.max(k).alias(k) for k in keep],
-            *[F.sum(F.col("x") * F.coalesce(F.col(f"lp_{c.label}"), F.lit(0.0))).alias(f"s_{c.label}") for c in self.classes],
+            *[
+                F.sum(F.col("x") * F.coalesce(F.col(f"lp_{c.label}"), F.lit(self._absent(i)))).alias(f"s_{c.label}")
+                for i, c in enumerate(self.classes)
+            ],
         )
         raws = [F.lit(p) + F.col(f"s_{c.label}") for c, p in zip(self.classes, self.priors)]
         return sums.select("id", *keep, *[r.alias(f"raw_{c.label}") for r, c in zip(raws, self.classes)]).select(
@@ -158,11 +171,14 @@ def fit_term_naive_bayes(
     classes: list[ClassInfo],
     vocabulary: DataFrame | None = None,
     smoothing: float = 1.0,
+    feature_space: int | None = None,
 ) -> TermNaiveBayes:
     """Fit on training feature rows ``(id, product_group, kind, field, value, x)``.
 
     ``vocabulary`` (kind, field, value) may widen the feature space beyond the
     training rows; by default it is the features present in training rows.
+    ``feature_space`` fixes V instead (the length of a hashed vector): every
+    slot counts, and slots absent from training get ln(1) - ln(T_c + V).
     The per-feature table is persisted because it is counted, summed and
     then joined by every scoring job.
     """
@@ -178,7 +194,7 @@ def fit_term_naive_bayes(
         sums = vocab.join(sums, FEATURE_KEY, "left").fillna(0.0)
     sums = sums.persist()
     totals = sums.agg(F.count(F.lit(1)).alias("v"), *[F.sum(f"t_{c.label}").alias(f"t_{c.label}") for c in classes]).first()
-    v = int(totals["v"])
+    v = int(totals["v"]) if feature_space is None else feature_space
     n_all = sum(c.n for c in classes)
     k = len(classes)
     priors = [math.log(c.n + smoothing) - math.log(n_all + k * smoothing) for c in classes]
@@ -189,4 +205,39 @@ def fit_term_naive_bayes(
             for c in classes
         ],
     )
-    return TermNaiveBayes(log_probs=log_probs, classes=classes, priors=priors, vocabulary_size=v)
+    absent = None
+    if feature_space is not None:
+        absent = [math.log(smoothing) - math.log((totals[f"t_{c.label}"] or 0.0) + v * smoothing) for c in classes]
+    return TermNaiveBayes(
+        log_probs=log_probs, classes=classes, priors=priors, vocabulary_size=v, absent=absent,
+        table_rows=int(totals["v"]),
+    )
+
+
+def save_naive_bayes(model: TermNaiveBayes, path: str) -> None:
+    """Write the model as two tables: per-feature log-probabilities and classes."""
+    spark = model.log_probs.sparkSession
+    model.log_probs.write.parquet(f"{path}/log_probs")
+    rows = [
+        (c.label, c.group, c.n, p, None if model.absent is None else model.absent[i], model.vocabulary_size,
+         model.table_rows)
+        for i, (c, p) in enumerate(zip(model.classes, model.priors))
+    ]
+    spark.createDataFrame(
+        rows, "label int, product_group string, n bigint, prior double, absent double, vocabulary_size bigint, "
+              "table_rows bigint",
+    ).coalesce(1).write.parquet(f"{path}/classes")
+
+
+def load_naive_bayes(spark, path: str) -> TermNaiveBayes:
+    """Read a model written by ``save_naive_bayes``."""
+    rows = sorted(spark.read.parquet(f"{path}/classes").collect(), key=lambda r: r.label)
+    absent = None if rows[0].absent is None else [r.absent for r in rows]
+    return TermNaiveBayes(
+        log_probs=spark.read.parquet(f"{path}/log_probs"),
+        classes=[ClassInfo(r.label, r.product_group, r.n) for r in rows],
+        priors=[r.prior for r in rows],
+        vocabulary_size=int(rows[0].vocabulary_size),
+        absent=absent,
+        table_rows=None if rows[0].table_rows is None else int(rows[0].table_rows),
+    )

@@ -38,18 +38,18 @@ def manufacturer_index(train: DataFrame) -> DataFrame:
     return ranked.select("manufacturer", "n", F.col("idx").cast("double").alias("idx"))
 
 
-def one_hot_positions(prepared: DataFrame, index: DataFrame, m: int) -> DataFrame:
+def one_hot_positions(prepared: DataFrame, index: DataFrame, m: int, keep=()) -> DataFrame:
     """``(id, size, position)``: the manufacturer's slot, null when unseen."""
     looked_up = lookup_join(
-        prepared.select("id", "manufacturer"),
+        prepared.select("id", *keep, "manufacturer"),
         index.select("manufacturer", F.col("idx").cast("int").alias("position")),
         ["manufacturer"],
         "left",
     )
-    return looked_up.select("id", F.lit(m).cast("int").alias("size"), "position")
+    return looked_up.select("id", *keep, F.lit(m).cast("int").alias("size"), "position")
 
 
-def assemble_long(hashed: DataFrame, positions: DataFrame, m: int, num_buckets: int = NUM_BUCKETS) -> DataFrame:
+def assemble_long(hashed: DataFrame, positions: DataFrame, m: int, num_buckets: int = NUM_BUCKETS, keep=()) -> DataFrame:
     """Non-zero slots of [main buckets | add buckets | one-hot manufacturer].
 
     The vector length is the same for every row (2 * buckets + m), so the
@@ -57,10 +57,10 @@ def assemble_long(hashed: DataFrame, positions: DataFrame, m: int, num_buckets:
     """
     offset = F.when(F.col("field") == "main", F.lit(0)).otherwise(F.lit(num_buckets))
     terms = hashed.select(
-        "id", (offset + F.col("bucket")).cast("int").alias("slot"), F.col("tf").cast("double").alias("value")
+        "id", *keep, (offset + F.col("bucket")).cast("int").alias("slot"), F.col("tf").cast("double").alias("value")
     )
     manufacturer = positions.filter(F.col("position").isNotNull()).select(
-        "id", (F.lit(2 * num_buckets) + F.col("position")).cast("int").alias("slot"), F.lit(1.0).alias("value")
+        "id", *keep, (F.lit(2 * num_buckets) + F.col("position")).cast("int").alias("slot"), F.lit(1.0).alias("value")
     )
     size = F.lit(2 * num_buckets + m).cast("int")
-    return terms.unionByName(manufacturer).select("id", "slot", "value", size.alias("size"))
+    return terms.unionByName(manufacturer).select("id", *keep, "slot", "value", size.alias("size"))

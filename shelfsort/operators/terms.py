@@ -88,7 +88,7 @@ def term_frequency(with_terms: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     return _unpack(counted.select("id", *keep, entries.alias("_entries")))
 
 
-def hashed_term_frequency(with_terms: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
+def hashed_term_frequency(with_terms: DataFrame, num_buckets: int = NUM_BUCKETS, keep: Sequence[str] = ()) -> DataFrame:
     """Long form ``(id, field, bucket, tf)`` of Spark ML's ``HashingTF``.
 
     Uses the ML transformer itself (MurmurHash3, seed 42, on UTF-8 bytes), so
@@ -110,7 +110,7 @@ def hashed_term_frequency(with_terms: DataFrame, num_buckets: int = NUM_BUCKETS)
             for field in TEXT_FIELDS
         ]
     )
-    return _unpack(hashed.select("id", entries.alias("_entries")))
+    return _unpack(hashed.select("id", *keep, entries.alias("_entries")))
 
 
 def document_frequency(train_tf: DataFrame, n_train: int) -> DataFrame:

@@ -22,8 +22,12 @@ from shelfsort.operators.bayes import (
     TermNaiveBayes,
     classes_from_index,
     fit_term_naive_bayes,
+    load_naive_bayes,
+    save_naive_bayes,
     term_features,
 )
+from shelfsort.schema import NUM_BUCKETS
+from shelfsort.workspace import materialize
 
 FEATURE_COLUMNS = ["id", "product_group", "kind", "field", "value", "x"]
 
@@ -81,3 +85,46 @@ def accuracy_row(pred: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(F.col("predicted_group") == F.col("product_group")).alias("correct"),
     ).withColumn("accuracy", F.col("correct") / F.col("test_rows"))
+
+
+def hashed_slot_features(labelled: DataFrame, stop_words: Sequence[str], manufacturers: DataFrame, m: int) -> DataFrame:
+    """Long rows of the assembled vector [main buckets | add buckets | one-hot].
+
+    Feature rows ``(id, product_group, split, kind='slot', field='', value=slot, x)``;
+    every product also gets one zero-valued row so that a product with no
+    non-zero slot is still scored.
+    """
+    keep = ("product_group", "split")
+    with_terms = terms.add_terms(labelled, stop_words)
+    hashed = terms.hashed_term_frequency(with_terms, keep=keep)
+    positions = encode.one_hot_positions(labelled, manufacturers, m, keep=keep)
+    slots = encode.assemble_long(hashed, positions, m, keep=keep)
+    features = slots.select(
+        "id", *keep, F.lit("slot").alias("kind"), F.lit("").alias("field"),
+        F.col("slot").cast("string").alias("value"), F.col("value").alias("x"),
+    )
+    presence = labelled.select(
+        "id", *keep, F.lit("row").alias("kind"), F.lit("").alias("field"), F.lit("").alias("value"),
+        F.lit(0.0).alias("x"),
+    )
+    return features.unionByName(presence)
+
+
+def train_slot_bayes(
+    labelled: DataFrame, stop_words: Sequence[str], manufacturers: DataFrame, m: int,
+    classes: list[ClassInfo], run_dir: str, num_buckets: int = NUM_BUCKETS,
+) -> tuple[TermNaiveBayes, DataFrame, str]:
+    """Naive Bayes on the hashed vector, fitted as sparse sums per class and slot.
+
+    Same model as Spark ML's multinomial ``NaiveBayes`` on the assembled
+    vector (V is the vector length), without dense per-class arrays of
+    2 * 262144 + m entries in every partition.  Returns the model reloaded
+    from its saved folder, the test feature rows and that folder.
+    """
+    features = materialize(hashed_slot_features(labelled, stop_words, manufacturers, m), f"{run_dir}/slot_features")
+    train = features.filter((F.col("split") == "train") & (F.col("kind") == "slot")).select(*FEATURE_COLUMNS)
+    model = fit_term_naive_bayes(train, classes, feature_space=2 * num_buckets + m)
+    path = f"{run_dir}/models/nb_slots"
+    save_naive_bayes(model, path)
+    reloaded = load_naive_bayes(labelled.sparkSession, path)
+    return reloaded, features.filter(F.col("split") == "test").select(*FEATURE_COLUMNS), path
