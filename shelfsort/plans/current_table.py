@@ -86,15 +86,18 @@ class CurrentProductsTable:
         commit, snapshot = self._last_commit()
         commit += 1
         rows = batch.select(*FEED_COLUMNS)
-        known = self.history()
         touched = rows.select("id").distinct()
-        # Only history rows of the touched ids take part; the rest of the
-        # table is carried over from the previous snapshot unchanged.
-        known_touched = known.join(touched, "id", "left_semi")
-        unseen = rows.distinct().subtract(known_touched)
-        unseen.write.mode("append").parquet(f"{self.path}/history")
-        refreshed_history = self.history().join(touched, "id", "left_semi")
-        refreshed = current_from_history(refreshed_history)
+        if not self._exists("history"):
+            # First commit: every distinct row is new and every id is touched.
+            rows.distinct().write.mode("append").parquet(f"{self.path}/history")
+            refreshed = current_from_history(self.history())
+        else:
+            # Only history rows of the touched ids take part; the rest of the
+            # table is carried over from the previous snapshot unchanged.
+            known_touched = self.history().join(touched, "id", "left_semi")
+            unseen = rows.distinct().subtract(known_touched)
+            unseen.write.mode("append").parquet(f"{self.path}/history")
+            refreshed = current_from_history(self.history().join(touched, "id", "left_semi"))
         if snapshot is not None:
             previous = self.spark.read.schema(CURRENT_SCHEMA).parquet(f"{self.path}/current/{snapshot}")
             kept = previous.join(touched, "id", "left_anti")
