@@ -7,7 +7,6 @@ job never overwrites or removes anything it did not create in the same run.
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
@@ -15,21 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def workspace_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir`` (or the context's).
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
-    A session in local mode without one (a laptop, a test) gets a fresh
-    temporary folder, since all of its tasks run on this machine.  On a
-    cluster the setting is required.
+    A session without that setting uses a folder in its warehouse, which all
+    executors share as well.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; jobs need a shared folder for "
-                "their tables, models and checkpoints"
-            )
-        root = tempfile.mkdtemp(prefix="shelfsort-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
