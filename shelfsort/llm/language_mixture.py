@@ -57,9 +57,10 @@ def fit_languages(labelled: DataFrame, text: str, lang: str, rows_per_language:
     nothing.  The model is at most ``SLOTS`` numbers per language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
-    part = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("n") < F.lit(1_000_000 * rows_per_language)
-    sample = rows.join(sizes, "lang").where(part).select("lang", F.lower("text").alias("text"))
+    sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, rows_per_language / n)))
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.try_element_at(shares, F.col("lang")) * 1_000_000
+    sample = rows.where(chosen if sizes else F.lit(False)).select("lang", F.lower("text").alias("text"))
 
     def count(batches):
         for batch in batches:
