@@ -10,7 +10,6 @@ a secret, while ``changeme`` or ``password123`` is a placeholder.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from math import log10
 
 import pyarrow as pa
@@ -53,7 +52,6 @@ _DATE = re.compile(
 _REPEAT = re.compile(r"(.{1,8}?)\1{2,}", re.DOTALL)
 
 
-@lru_cache(maxsize=4096)
 def guesses_log10(value: str) -> float:
     """log10 of the guesses needed for ``value``, by its cheapest segmentation."""
     low = value.lower() if value.isascii() else "".join(c.lower() if c.isascii() else c for c in value)

@@ -35,11 +35,16 @@ AUDITED, MIN_RECALL = 64, 0.99
 class Graph:
     """A layered neighbour graph over unit vectors."""
 
-    def __init__(self, vectors: np.ndarray):
+    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray] | None = None):
+        """Link ``vectors``, unless the ``layers`` of an earlier graph over them are given."""
         self.exact = vectors
         self.vectors = vectors.astype(np.float32)
-        self.layers: list[np.ndarray] = []
-        sizes = [len(vectors)]
+        self.layers = layers or []
+        if not layers:
+            self._build()
+
+    def _build(self) -> None:
+        sizes = [len(self.vectors)]
         while sizes[-1] > 4 * NEIGHBOURS:
             sizes.append(sizes[-1] // NEIGHBOURS)
         for size in reversed(sizes):
@@ -166,15 +171,16 @@ def _build(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
     shard = shard.sort_values("id", ignore_index=True)
     order = np.random.default_rng(7).permutation(len(shard))
     shard = shard.iloc[order]
-    graph = pickle.dumps((shard["id"].to_numpy(), shard["copies"].to_numpy(), Graph(_unit(shard["vector"]))))
+    vectors = _unit(shard["vector"])
+    graph = pickle.dumps((shard["id"].to_numpy(), shard["copies"].to_numpy(), vectors, Graph(vectors).layers))
     return pd.DataFrame({"family": [key[0]], "shard": [key[1]], "shards": [shard["shards"].iloc[0]], "graph": [graph]})
 
 
 def _visit(least: float):
     def visit(graphs: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
-        ids, copies, graph = pickle.loads(graphs["graph"].iloc[0])
+        ids, copies, vectors, layers = pickle.loads(graphs["graph"].iloc[0])
         own = visitors["id"].to_numpy()
-        row, node = graph.matches(_unit(visitors["vector"]), least)
+        row, node = Graph(vectors, layers).matches(_unit(visitors["vector"]), least)
         other = own[row] != ids[node]
         row, node = row[other], node[other]
         links = np.bincount(row, copies[node], len(own)).astype(np.int64)
