@@ -48,17 +48,10 @@ def tokenize(col: Column) -> Column:
     return F.filter(pieces, lambda t: F.length(t) > 0)
 
 
-def stop_word_array(words: Iterable[str]) -> Column:
-    """A literal array of lower-case stop words."""
-    ordered = sorted({w.lower() for w in words})
-    if not ordered:
-        return F.array().cast("array<string>")
-    return F.array(*[F.lit(w) for w in ordered])
-
-
-def remove_words(tokens: Column, stop_words: Column) -> Column:
-    """Drop every token that equals a stop word, ignoring case."""
-    return F.filter(tokens, lambda t: ~F.array_contains(stop_words, F.lower(t)))
+def remove_words(tokens: Column, stop_words: Iterable[str]) -> Column:
+    """Drop every token that equals a stop word, ignoring case (one hash lookup per token)."""
+    words = sorted({w.lower() for w in stop_words})
+    return F.filter(tokens, lambda t: ~F.lower(t).isin(words)) if words else tokens
 
 
 def with_term_counts(df: DataFrame, terms: str, out: str) -> DataFrame:

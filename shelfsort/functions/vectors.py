@@ -6,10 +6,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VECTOR_STRUCT = (
-    "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-)
-
 
 def sparse_parts(vec: Column) -> Column:
     """``struct<size, indices, values>`` of a vector, dense or sparse.
@@ -17,7 +13,7 @@ def sparse_parts(vec: Column) -> Column:
     Reads the vector's own serialised form, so a sparse vector of 262144
     slots costs only its non-zero entries.
     """
-    parsed = F.from_json(F.to_json(F.struct(vec.alias("v"))), _VECTOR_STRUCT)["v"]
+    parsed = F.unwrap_udt(vec)
     dense = parsed["type"] == 1
     size = F.when(dense, F.size(parsed["values"])).otherwise(parsed["size"])
     indices = F.when(

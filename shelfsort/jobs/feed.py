@@ -31,7 +31,7 @@ def upsert_latest_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     feed = load_table(spark, base_dir, "products")
     table = CurrentProductsTable(spark, new_run_dir(spark, "current_products"))
-    table.merge(feed, ["products"])
+    table.merge(feed, "products")
     return table.read().select(*CURRENT_COLUMNS)
 
 
@@ -43,11 +43,11 @@ def product_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def incremental_feed_load(spark: SparkSession, base_dir: str, files_per_commit: int = 8) -> DataFrame:
+def incremental_feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the feed file by file (ascending feed_file) into a target table."""
     feed = load_table(spark, base_dir, "products")
     table = CurrentProductsTable(spark, new_run_dir(spark, "feed_load"))
-    return load_files_in_order(table, feed, files_per_commit=files_per_commit).select(*CURRENT_COLUMNS)
+    return load_files_in_order(table, feed).select(*CURRENT_COLUMNS)
 
 
 def validate_products(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,10 +114,14 @@ CSV_OPTIONS = {
 }
 
 
-def write_training_file(current: DataFrame, path: str) -> None:
-    """Write products as the ``;`` training file with header V1..V5."""
+def write_training_file(current: DataFrame, path: str, header: bool = True) -> None:
+    """Write products as ``;`` files, with the header V1..V5 or without one.
+
+    Files without a header leave both null and the empty string empty.
+    """
     rows = current.select(*[F.col(c).alias(f"V{i + 1}") for i, c in enumerate(PRODUCT_COLUMNS)])
-    rows.write.options(**CSV_OPTIONS).option("header", "true").csv(path)
+    writer = rows.write.options(**CSV_OPTIONS).option("header", str(header).lower())
+    (writer if header else writer.option("emptyValue", "")).csv(path)
 
 
 def read_training_file(spark: SparkSession, path: str, header: bool = True) -> DataFrame:

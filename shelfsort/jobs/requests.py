@@ -11,7 +11,7 @@ from shelfsort.operators.terms import add_terms
 from shelfsort.plans import registry
 from shelfsort.plans.models import TrainedModels, answer_columns, load_model, score_rows
 from shelfsort.plans.preparation import ProductData
-from shelfsort.jobs.training import train
+from shelfsort.jobs.training import kept_models
 from shelfsort.sources.tables import load_table
 from shelfsort.workspace import new_run_dir
 
@@ -60,12 +60,12 @@ def prepared_requests(deduped: DataFrame) -> DataFrame:
     return filled.withColumnRenamed("id", "request_id")
 
 
-def score_requests(trained: TrainedModels, deduped: DataFrame, keep=()) -> DataFrame:
+def score_requests(trained: TrainedModels, deduped: DataFrame, algorithms=("lr", "nb"), keep=()) -> DataFrame:
     """Score routed requests with the saved models, each loaded once."""
     rows = prepared_requests(deduped)
     answers = None
-    for key, path in trained.model_paths.items():
-        model = load_model(path)
+    for key in algorithms:
+        model = load_model(trained.model_path(key))
         part = rows.filter(F.col("route") == key)
         scored = answer_columns(
             score_rows(model, part, trained.label_map, ["request_id", *keep]), registry.display_name(key)
@@ -76,12 +76,12 @@ def score_requests(trained: TrainedModels, deduped: DataFrame, keep=()) -> DataF
 
 def score_requests_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answers for every routed request, written partitioned by algorithm."""
-    trained = train(spark, base_dir, ("lr", "nb"), "requests_batch")
+    trained, run_dir = kept_models(spark, base_dir), new_run_dir(spark, "requests_batch")
     deduped = req.dedupe_requests(load_table(spark, base_dir, "product_requests")).persist()
     answers = score_requests(trained, deduped).select(*ANSWER_COLUMNS)
-    out_dir = f"{trained.run_dir}/answers"
+    out_dir = f"{run_dir}/answers"
     answers.write.partitionBy("algorithm_name").parquet(out_dir)
-    req.route_requests(deduped).filter(F.col("route") == "rejected").write.parquet(f"{trained.run_dir}/rejected")
+    req.route_requests(deduped).filter(F.col("route") == "rejected").write.parquet(f"{run_dir}/rejected")
     return spark.read.parquet(out_dir).select(*ANSWER_COLUMNS)
 
 
@@ -97,15 +97,15 @@ def predict_single_request(spark: SparkSession, base_dir: str, request_id: int |
         raise ValueError(f"no request {request_id}")
     if route.route == "rejected":
         raise ValueError(f"request {request_id} names an unknown algorithm")
-    trained = train(spark, base_dir, (route.route,), "single_request")
-    return score_requests(trained, one.drop("route")).select(*ANSWER_COLUMNS)
+    trained = kept_models(spark, base_dir)
+    return score_requests(trained, one.drop("route"), (route.route,)).select(*ANSWER_COLUMNS)
 
 
 def low_confidence_predictions(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
     """Naive Bayes answers below ``threshold``, with what a reviewer needs."""
-    trained = train(spark, base_dir, ("nb",), "low_confidence")
+    trained = kept_models(spark, base_dir)
     deduped = req.dedupe_requests(load_table(spark, base_dir, "product_requests"))
-    answers = score_requests(trained, deduped, keep=("stored_manufacturer", "stored_main_text"))
+    answers = score_requests(trained, deduped, ("nb",), keep=("stored_manufacturer", "stored_main_text"))
     return answers.filter(F.col("probability") < threshold).select(
         "request_id", "predicted_group", "probability",
         F.col("stored_manufacturer").alias("manufacturer"), F.col("stored_main_text").alias("main_text"),

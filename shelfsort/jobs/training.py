@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +16,18 @@ from shelfsort.plans.models import (
     attach_labels,
     feature_pipeline,
     load_model,
+    open_trained,
     save_model,
     score_rows,
     train_models,
+    write_features,
 )
 from shelfsort.operators.evaluate import metric_rows
 from shelfsort.plans.preparation import ProductData
 from shelfsort.plans.term_bayes import train_slot_bayes
 from shelfsort.schema import NAIVE_BAYES
-from shelfsort.workspace import materialize, new_run_dir
+from shelfsort.sources.tables import load_table, path_exists
+from shelfsort.workspace import materialize, new_run_dir, workspace_root
 
 
 def train(spark: SparkSession, base_dir: str, algorithms=("lr", "nb"), label: str = "training") -> TrainedModels:
@@ -31,6 +36,37 @@ def train(spark: SparkSession, base_dir: str, algorithms=("lr", "nb"), label: st
     return train_models(spark, data.current, data.words, new_run_dir(spark, label), algorithms)
 
 
+def feed_state(spark: SparkSession, base_dir: str) -> str:
+    """A name for the product feed as it stands: its files, their sizes and times."""
+    files = load_table(spark, base_dir, "products").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    )
+    total = files.distinct().agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    return sha256(f"{base_dir} {total}".encode()).hexdigest()[:24]
+
+
+def train_and_keep(spark: SparkSession, base_dir: str) -> TrainedModels:
+    """Train both models and make them the ones that later jobs use."""
+    trained = train(spark, base_dir, ("lr", "nb"), "startup")
+    spark.range(1, numPartitions=1).select(
+        F.lit(trained.run_dir).alias("run_dir"), F.current_timestamp().alias("trained_at")
+    ).write.mode("append").parquet(_kept_path(spark, base_dir))
+    return trained
+
+
+def kept_models(spark: SparkSession, base_dir: str) -> TrainedModels:
+    """The models kept for the feed as it stands; they are trained once if there are none."""
+    path = _kept_path(spark, base_dir)
+    if not path_exists(spark, path):
+        return train_and_keep(spark, base_dir)
+    latest = spark.read.parquet(path).agg(F.max_by("run_dir", "trained_at")).first()[0]
+    return open_trained(spark, latest)
+
+
+def _kept_path(spark: SparkSession, base_dir: str) -> str:
+    return f"{workspace_root(spark)}/kept_models/{feed_state(spark, base_dir)}"
+
+
 def _reloaded_predictions(trained: TrainedModels, name: str) -> DataFrame:
     """Test rows scored by the model loaded back from its saved folder."""
     model = load_model(trained.model_path(name))
@@ -62,7 +98,7 @@ def train_logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_models_at_startup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both models on one feature table; returns the persisted metrics table."""
-    return train(spark, base_dir, ("lr", "nb"), "startup").metrics
+    return train_and_keep(spark, base_dir).metrics
 
 
 def train_registered_estimator(spark: SparkSession, base_dir: str, name: str = "nb") -> DataFrame:
@@ -85,9 +121,7 @@ def accuracy_answers(metrics: DataFrame, algorithm_ids=(1, 2)) -> DataFrame:
 
 
 def accuracy_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    trained = train(spark, base_dir, ("lr", "nb"), "startup")
-    metrics = spark.read.parquet(f"{trained.run_dir}/metrics")
-    return accuracy_answers(metrics)
+    return accuracy_answers(kept_models(spark, base_dir).metrics)
 
 
 def model_save_load_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,7 +146,7 @@ def model_save_load_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
-    trained = train(spark, base_dir, ("lr", "nb"), "agreement")
+    trained = kept_models(spark, base_dir)
     lr = trained.predictions["lr"].select("id", "product_group", F.col("predicted_group").alias("lr"))
     nb = trained.predictions["nb"].select("id", F.col("predicted_group").alias("nb"))
     both = lr.join(nb, "id")
@@ -138,7 +172,7 @@ def lr_fit_to_convergence(spark: SparkSession, base_dir: str, max_iter: int = 30
     labelled = data.labelled
     labels = data.labels.select("product_group", "label")
     features = feature_pipeline(data.words).fit(data.train)
-    featurised = materialize(
+    featurised = write_features(
         features.transform(attach_labels(labelled, labels)).select("id", "split", "label", "features"),
         f"{run_dir}/features",
     )

@@ -43,14 +43,6 @@ def current_products(feed: DataFrame) -> DataFrame:
     return latest.select("id", *[F.col(f"v.{c}").alias(c) for c in FEED_COLUMNS[1:]], "version_count")
 
 
-def current_from_history(history: DataFrame) -> DataFrame:
-    """Current rows from a table of distinct versions (already deduplicated)."""
-    latest = history.groupBy("id").agg(
-        F.max(_version_key()).alias("v"), F.count(F.lit(1)).alias("version_count")
-    )
-    return latest.select("id", *[F.col(f"v.{c}").alias(c) for c in FEED_COLUMNS[1:]], "version_count")
-
-
 def version_history(feed: DataFrame) -> DataFrame:
     """Every distinct version with its number and validity interval."""
     distinct_rows = feed.select(*FEED_COLUMNS).repartition("id").distinct()
@@ -125,14 +117,20 @@ def distinct_manufacturers(feed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_manufacturers(feed: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct manufacturers per product group."""
+def approx_distinct_manufacturers(feed: DataFrame, log2_entries: int = 12) -> DataFrame:
+    """Estimate of distinct manufacturers per product group from theta sketches.
+
+    A sketch keeps the smallest ``2 ** log2_entries`` hashes of a group: the count
+    is exact up to that many manufacturers and within about 3 % beyond.
+    """
     labelled = feed.select(
         normalise_label(F.col("product_group")).alias("product_group"), "manufacturer"
     ).filter(F.col("product_group").isNotNull())
     return labelled.groupBy("product_group").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("manufacturer", rsd=relative_sd).alias("approx_manufacturers"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("manufacturer", log2_entries)), F.lit(0)).alias(
+            "approx_manufacturers"
+        ),
     )
 
 
@@ -188,7 +186,6 @@ def quarantine_missing_label(current: DataFrame) -> tuple[DataFrame, DataFrame]:
 __all__ = [
     "PRODUCT_COLUMNS",
     "current_products",
-    "current_from_history",
     "version_history",
     "fill_defaults",
     "null_profile",

@@ -16,7 +16,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsort.functions.text import remove_words, stop_word_array, tokenize, with_term_counts
+from shelfsort.functions.text import remove_words, tokenize, with_term_counts
 from shelfsort.functions.vectors import sparse_parts
 from shelfsort.operators.joins import lookup_join
 from shelfsort.operators.ranking import rank_rows
@@ -49,10 +49,9 @@ def add_tokens(df: DataFrame) -> DataFrame:
 
 def add_terms(df: DataFrame, words: Sequence[str]) -> DataFrame:
     """Add ``main_terms`` and ``add_terms``: tokens without the stop words."""
-    stop = stop_word_array(words)
     return df.withColumns(
         {
-            f"{field}_terms": remove_words(tokenize(F.col(col)), stop)
+            f"{field}_terms": remove_words(tokenize(F.col(col)), words)
             for field, col in TEXT_FIELDS.items()
         }
     )

@@ -1,41 +1,29 @@
-"""A current-products table that is merged into batch after batch.
+"""A current-products table that feed files and stream batches are merged into.
 
 Layout under the table folder (any Hadoop file system):
 
-* ``history/``  every distinct delivered row once, appended per commit;
-* ``current/commit=<n>-<tag>/``  the current rows after commit n;
-* ``log/``  one row per merged source (file name or stream batch) with the
-  commit number and the snapshot folder written by that commit.
-
-A merge appends the batch's unseen distinct rows to the history and
-recomputes the current row of every id the batch touches from the history,
-so the result does not depend on the order of batches, on rows being
-repeated, or on a batch being merged twice.  A merge that dies before its
-log row is written leaves no visible change: the next run merges the same
-source again, which adds nothing new to the history and writes the same
-current rows.
+* ``history/``  the delivered rows, appended by each merge;
+* ``log/``  one row per merged source (file name or stream batch).
+
+A merge appends its own rows and reads or rewrites no others, so it costs what
+it delivers however large the table is.  The current row of each id is picked
+when the table is read, from its distinct versions: the result depends neither
+on the order of merges nor on rows or whole sources being merged twice.  A merge
+that stops before its log row is written is simply merged again.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfsort.operators.products import current_from_history
+from shelfsort.operators.products import current_products
 from shelfsort.schema import FEED_COLUMNS, FEED_SCHEMA
+from shelfsort.sources.tables import path_exists
+from shelfsort.workspace import new_run_dir
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("commit", T.LongType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("snapshot", T.StringType()),
-        T.StructField("merged_at", T.TimestampType()),
-    ]
-)
+_LOG_SCHEMA = "source string, merged_at timestamp"
 
 CURRENT_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("version_count", T.LongType())])
 
@@ -47,92 +35,39 @@ class CurrentProductsTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    # -- reading -----------------------------------------------------------
-    def _exists(self, sub: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}")
-        return p.getFileSystem(conf).exists(p)
+    def merged_sources(self) -> set[str]:
+        if not path_exists(self.spark, f"{self.path}/log"):
+            return set()
+        log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/log")
+        return {r.source for r in log.select("source").distinct().collect()}
 
-    def log(self) -> DataFrame:
-        if not self._exists("log"):
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/log")
+    def read(self) -> DataFrame:
+        """The current row of every id."""
+        if not path_exists(self.spark, f"{self.path}/history"):
+            return self.spark.createDataFrame([], CURRENT_SCHEMA)
+        return current_products(self.spark.read.schema(FEED_SCHEMA).parquet(f"{self.path}/history"))
 
-    def merged_sources(self) -> set[str]:
-        return {r.source for r in self.log().select("source").distinct().collect()}
+    def merge(self, batch: DataFrame, source: str) -> None:
+        """Merge ``batch`` (feed rows) and record its ``source``."""
+        batch.select(*FEED_COLUMNS).write.mode("append").parquet(f"{self.path}/history")
+        self.spark.range(1, numPartitions=1).select(
+            F.lit(source).alias("source"), F.current_timestamp().alias("merged_at")
+        ).write.mode("append").parquet(f"{self.path}/log")
 
-    def history(self) -> DataFrame:
-        if not self._exists("history"):
-            return self.spark.createDataFrame([], FEED_SCHEMA)
-        return self.spark.read.schema(FEED_SCHEMA).parquet(f"{self.path}/history")
 
-    def _last_commit(self) -> tuple[int, str | None]:
-        last = self.log().agg(F.max(F.struct("commit", "snapshot")).alias("c")).first()["c"]
-        if last is None:
-            return 0, None
-        return int(last["commit"]), last["snapshot"]
+def load_files_in_order(table: CurrentProductsTable, feed: DataFrame) -> DataFrame:
+    """Merge the feed one file at a time, in ascending ``feed_file`` order.
 
-    def read(self) -> DataFrame:
-        """The current rows after the last completed commit."""
-        _, snapshot = self._last_commit()
-        if snapshot is None:
-            return self.spark.createDataFrame([], CURRENT_SCHEMA)
-        return self.spark.read.schema(CURRENT_SCHEMA).parquet(f"{self.path}/current/{snapshot}")
-
-    # -- merging -----------------------------------------------------------
-    def merge(self, batch: DataFrame, sources: Sequence[str]) -> int:
-        """Merge ``batch`` (feed rows) and record ``sources``; returns the commit."""
-        commit, snapshot = self._last_commit()
-        commit += 1
-        rows = batch.select(*FEED_COLUMNS)
-        touched = rows.select("id").distinct()
-        if not self._exists("history"):
-            # First commit: every distinct row is new and every id is touched.
-            rows.distinct().write.mode("append").parquet(f"{self.path}/history")
-            refreshed = current_from_history(self.history())
-        else:
-            # Only history rows of the touched ids take part; the rest of the
-            # table is carried over from the previous snapshot unchanged.
-            known_touched = self.history().join(touched, "id", "left_semi")
-            unseen = rows.distinct().subtract(known_touched)
-            unseen.write.mode("append").parquet(f"{self.path}/history")
-            refreshed = current_from_history(self.history().join(touched, "id", "left_semi"))
-        if snapshot is not None:
-            previous = self.spark.read.schema(CURRENT_SCHEMA).parquet(f"{self.path}/current/{snapshot}")
-            kept = previous.join(touched, "id", "left_anti")
-            table = kept.unionByName(refreshed)
-        else:
-            table = refreshed
-        name = f"commit={commit:08d}-{uuid.uuid4().hex[:8]}"
-        table.write.mode("errorifexists").parquet(f"{self.path}/current/{name}")
-        log_rows = self.spark.createDataFrame(
-            [(commit, s, name) for s in sources], "commit long, source string, snapshot string"
-        ).withColumn("merged_at", F.current_timestamp())
-        log_rows.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
-        return commit
-
-
-def load_files_in_order(
-    table: CurrentProductsTable,
-    feed: DataFrame,
-    files_per_commit: int = 8,
-    max_files: int | None = None,
-) -> DataFrame:
-    """Merge the feed file by file, in ascending ``feed_file`` order.
-
-    Files already in the table's log are skipped, so a stopped load resumes
-    where it ended.  ``files_per_commit`` consecutive files share one commit;
-    because the version order is total, merging them together gives the
-    table that merging them one after another would.  ``max_files`` stops
-    after that many files (to resume later).
+    Files in the table's log are skipped, so a stopped load resumes where it
+    ended.  The feed is first laid out by file, so each merge reads only its own.
     """
-    files = [r.feed_file for r in feed.select("feed_file").distinct().orderBy("feed_file").collect()]
     done = table.merged_sources()
+    files = [r.feed_file for r in feed.select("feed_file").distinct().orderBy("feed_file").collect()]
     pending = [f for f in files if f not in done]
-    if max_files is not None:
-        pending = pending[:max_files]
-    for start in range(0, len(pending), files_per_commit):
-        group = pending[start : start + files_per_commit]
-        table.merge(feed.filter(F.col("feed_file").isin(group)), group)
+    if pending:
+        staged = new_run_dir(table.spark, "feed_files")
+        feed.filter(F.col("feed_file").isin(pending)).repartition("feed_file").write.partitionBy("feed_file").parquet(staged)
+        by_file = table.spark.read.schema(FEED_SCHEMA).parquet(staged)
+        for name in pending:
+            table.merge(by_file.filter(F.col("feed_file") == name), name)
     return table.read()

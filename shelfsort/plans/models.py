@@ -82,15 +82,19 @@ def feature_pipeline(
     stages.append(
         VectorAssembler(inputCols=[f"{f}_vec" for f in TEXT_FIELDS] + [manufacturer_col], outputCol="assembled")
     )
-    # The assembler names every one of the 2 * 262144 + m slots in the column
-    # metadata (megabytes of JSON carried by every plan, task and file that
-    # touches the column).  Re-projecting the vector through an expression
-    # leaves a column without that metadata; the models read the vector size
-    # from the data.
     stages.append(SQLTransformer(statement="SELECT * EXCEPT (assembled), coalesce(assembled) AS features FROM __THIS__"))
     return Pipeline(stages=stages)
 
 
+def write_features(featurised: DataFrame, path: str) -> DataFrame:
+    """Write feature rows and read them back, without names for the vector's slots.
+
+    The assembler names each of the 2 * 262144 + m slots in the column's
+    metadata: megabytes that every plan, task and file would carry along.
+    """
+    return materialize(featurised.withMetadata("features", {}), path)
+
+
 def attach_labels(rows: DataFrame, label_map: DataFrame) -> DataFrame:
     """Add the ``label`` number of each row's group (null if not a class).
 
@@ -123,6 +127,18 @@ class TrainedModels:
         return self.model_paths[registry.resolve(name)]
 
 
+def open_trained(spark: SparkSession, run_dir: str, algorithms: Sequence[str] = ("lr", "nb")) -> TrainedModels:
+    """What an earlier ``train_models`` left in ``run_dir``."""
+    keys = [registry.resolve(name) for name in algorithms]
+    return TrainedModels(
+        run_dir=run_dir,
+        label_map=spark.read.parquet(f"{run_dir}/label_map"),
+        model_paths={key: f"{run_dir}/models/{key}" for key in keys},
+        predictions={key: spark.read.parquet(f"{run_dir}/predictions/{key}") for key in keys},
+        metrics=spark.read.parquet(f"{run_dir}/metrics"),
+    )
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Save, replacing an earlier save at ``path``."""
     model.write().overwrite().save(path)
@@ -160,7 +176,7 @@ def train_models(
         "id", "product_group", "split", "label", "features"
     )
     # Written once and read by every fit and every scoring pass.
-    featurised = materialize(featurised, f"{run_dir}/features")
+    featurised = write_features(featurised, f"{run_dir}/features")
     train_features = featurised.filter(F.col("split") == "train")
     test_features = featurised.filter(F.col("split") == "test")
     n_train = int(labels.agg(F.sum("n")).first()[0] or 0)
@@ -173,7 +189,8 @@ def train_models(
         save_model(full, paths[key])
         models[key] = full
         scored = decode(fitted.transform(test_features), label_map, ["id", "product_group"])
-        predictions[key] = scored.select("id", "product_group", "predicted_group", "probability", "prediction")
+        scored = scored.select("id", "product_group", "predicted_group", "probability", "prediction")
+        predictions[key] = materialize(scored, f"{run_dir}/predictions/{key}")
         metrics.append(metric_rows(predictions[key], registry.display_name(key), n_train))
     table = metrics[0]
     for extra in metrics[1:]:

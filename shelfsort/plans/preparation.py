@@ -1,7 +1,7 @@
 """From the raw feed to labelled, split, tokenised products.
 
-``ProductData`` gathers the frames most jobs start from; they are lazy
-DataFrames, so a job pays only for the parts it uses.
+``ProductData`` gathers the frames most jobs start from; each is made when a
+job first asks for it, so a job pays only for the parts it uses.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from shelfsort.operators import encode, terms
 from shelfsort.operators.bayes import ClassInfo, classes_from_index
 from shelfsort.operators.products import current_products, fill_defaults
 from shelfsort.sources.tables import load_table
+from shelfsort.workspace import materialize, new_run_dir
 
 
 def split_products(prepared: DataFrame) -> DataFrame:
@@ -38,7 +39,9 @@ class ProductData:
 
     @cached_property
     def current(self) -> DataFrame:
-        return current_products(self.feed)
+        """Current products, written once: the feed is shuffled once however often a job reads them."""
+        spark = self.feed.sparkSession
+        return materialize(current_products(self.feed), new_run_dir(spark, "current_products"))
 
     @cached_property
     def prepared(self) -> DataFrame:

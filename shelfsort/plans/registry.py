@@ -7,11 +7,15 @@ number (1, 2) or by short name (lr, nb).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml import PipelineModel
 from pyspark.ml.base import Estimator
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import VectorSlicer
+from pyspark.sql import functions as F
 
+from shelfsort.functions.vectors import sparse_parts
 from shelfsort.schema import LOGISTIC_REGRESSION, NAIVE_BAYES
 
 _REGISTRY: dict[str, tuple[str, Callable[[], Estimator]]] = {}
@@ -51,43 +55,61 @@ def route_aliases() -> dict[str, str]:
     return dict(_ALIASES)
 
 
+#: The project's logistic regression: L2 penalty 0.3 on standardised features.
+LR_PARAMS = dict(
+    labelCol="label", maxIter=20, regParam=0.3, elasticNetParam=0.0, standardization=True,
+    tol=1e-6, fitIntercept=True, family="multinomial",
+)
+
+
 class UsedSlotsLogisticRegression(Estimator):
     """Logistic regression fitted on the vector slots that training rows use.
 
     With standardised features, a slot that is zero in every training row has
-    zero variance and keeps weight 0, so leaving it out gives the same
-    optimum.  Hashed features have 2 * 262144 slots of which a small share is
-    used; slicing them away shrinks the coefficient matrix that every
-    iteration broadcasts and aggregates.  The fitted model is a
-    ``PipelineModel`` of a ``VectorSlicer`` and the logistic regression
-    model, so it saves and loads like any Spark ML model.
+    zero variance and keeps weight 0, so leaving it out gives the same optimum
+    with cheaper iterations.  It pays where a fit takes very many of them; the
+    list of used slots is at most the vector's length.  The fitted model is a
+    ``PipelineModel`` of a ``VectorSlicer`` and the logistic regression model.
     """
 
     def __init__(self, **params):
         super().__init__()
-        self.lr_params = dict(
-            labelCol="label", maxIter=20, regParam=0.3, elasticNetParam=0.0, standardization=True,
-            tol=1e-6, fitIntercept=True, family="multinomial",
-        )
-        self.lr_params.update(params)
+        self.lr_params = LR_PARAMS | params
 
     def _fit(self, dataset):
-        from pyspark.ml import PipelineModel
-        from pyspark.ml.feature import VectorSlicer
-        from pyspark.sql import functions as F
-
-        from shelfsort.functions.vectors import sparse_parts
-
         slots = dataset.select(F.explode(sparse_parts(F.col("features"))["indices"]).alias("slot")).distinct()
-        used = sorted(r.slot for r in slots.collect())  # at most the vector length
+        used = sorted(r.slot for r in slots.collect())
         slicer = VectorSlicer(inputCol="features", outputCol="used_features", indices=used)
         lr = LogisticRegression(featuresCol="used_features", **self.lr_params)
         model = lr.fit(slicer.transform(dataset))
         return PipelineModel(stages=[slicer, model])
 
 
+class EarlyStoppedLogisticRegression(Estimator):
+    """Logistic regression with its number of iterations chosen on training rows.
+
+    Frequent groups win more rows the longer the penalised fit runs.  Each limit
+    is tried on four fifths of the training rows and judged on the rest, dealt by
+    a hash of the features; the best is then fitted on all of them.
+    """
+
+    def __init__(self, limits: Sequence[int] = (5, 10)):
+        super().__init__()
+        self.limits = limits
+
+    def _fit(self, dataset):
+        held_out = F.pmod(F.xxhash64(F.unwrap_udt(F.col("features"))), F.lit(5)) == 0
+        train, rest = dataset.filter(~held_out), dataset.filter(held_out)
+
+        def right(limit: int) -> int:
+            model = LogisticRegression(**LR_PARAMS | {"maxIter": limit}).fit(train)
+            return model.transform(rest).filter("prediction = label").count()
+
+        return LogisticRegression(**LR_PARAMS | {"maxIter": max(self.limits, key=right)}).fit(dataset)
+
+
 def _logistic_regression() -> Estimator:
-    return UsedSlotsLogisticRegression()
+    return EarlyStoppedLogisticRegression()
 
 
 def _naive_bayes() -> Estimator:

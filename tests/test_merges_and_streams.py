@@ -2,35 +2,44 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import functions as F
 
 from shelfsort.jobs import feed, requests, streams
+from shelfsort.operators.products import current_products
 from shelfsort.plans.current_table import CurrentProductsTable, load_files_in_order
-from shelfsort.sources.tables import load_table
+from shelfsort.plans.models import TrainedModels
+from shelfsort.schema import HOLDOUT_LINE_SCHEMA, REQUEST_SCHEMA
+from shelfsort.sources.holdout import parse_holdout_lines
+from shelfsort.sources.tables import load_table, stream_table
+from shelfsort.streaming import jobs as streaming
 
 
 def _same(a, b):
-    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    return sorted(a.collect(), key=str) == sorted(b.select(*a.columns).collect(), key=str)
 
 
-def test_merge_twice_changes_nothing(spark, sf0001):
+def test_merge_twice_changes_nothing(spark, sf0001, tmp_path):
     feed_rows = load_table(spark, sf0001, "products")
-    table = CurrentProductsTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current")
-    table.merge(feed_rows, ["all"])
-    once = table.read()
-    table.merge(feed_rows, ["all-again"])
-    assert _same(once, table.read())
+    table = CurrentProductsTable(spark, f"{tmp_path}/current")
+    table.merge(feed_rows, "all")
+    once = table.read().collect()
+    table.merge(feed_rows, "all-again")
+    assert sorted(once, key=str) == sorted(table.read().collect(), key=str)
 
 
-def test_stopped_load_resumes_to_the_batch_result(spark, sf0001):
+def test_stopped_load_resumes_to_the_batch_result(spark, sf0001, tmp_path):
     feed_rows = load_table(spark, sf0001, "products")
-    table = CurrentProductsTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current")
-    load_files_in_order(table, feed_rows, files_per_commit=40, max_files=50)  # stop after 50 files
-    assert len(table.merged_sources()) == 50
-    resumed = load_files_in_order(table, feed_rows, files_per_commit=40)
-    assert _same(resumed, feed.upsert_latest_products(spark, sf0001))
+    first = [r[0] for r in feed_rows.select("feed_file").distinct().orderBy("feed_file").limit(12).collect()]
+    last = feed_rows.agg(F.max("feed_file")).first()[0]
+    rows = feed_rows.filter(F.col("feed_file").isin([*first, last]))
+    table = CurrentProductsTable(spark, f"{tmp_path}/current")
+    load_files_in_order(table, rows.filter(F.col("feed_file").isin(first[:7])))  # a load that stopped after seven files
+    assert table.merged_sources() == set(first[:7])
+    before = {f for f in (tmp_path / "current").rglob("*.parquet")}
+    resumed = load_files_in_order(table, rows)
+    assert before <= {f for f in (tmp_path / "current").rglob("*.parquet")}
+    assert table.merged_sources() == {*first, last}
+    assert _same(resumed, current_products(rows))
 
 
 def test_product_stream_equals_batch_upsert(spark, sf0001):
@@ -42,3 +51,40 @@ def test_request_stream_equals_batch_dedupe(spark, sf0001):
     stream = streams.dedupe_request_stream(spark, sf0001)
     assert _same(stream.select(*batch.columns), batch)
     assert stream.groupBy("request_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def _copy_file(source, folder):
+    """Let one more part file arrive in the folder of a table."""
+    folder.mkdir(exist_ok=True)
+    (folder / source.name).write_bytes(source.read_bytes())
+
+
+def test_stream_over_a_folder_table_resumes(spark, sf0001, tmp_path):
+    load_table(spark, sf0001, "product_requests").repartition(4).write.parquet(f"{tmp_path}/parts")
+    parts = sorted((tmp_path / "parts").glob("part-*"))
+    for arrived in (parts[:2], parts[2:]):  # a stop between the second and the third file
+        for part in arrived:
+            _copy_file(part, tmp_path / "product_requests.parquet")
+        stream = stream_table(spark, str(tmp_path), "product_requests", REQUEST_SCHEMA, max_files_per_trigger=1)
+        streaming.dedupe_requests_stream(spark, stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    ids = [r[0] for r in spark.read.parquet(f"{tmp_path}/out").select("request_id").collect()]
+    want = requests.dedupe_requests(spark, sf0001).select("request_id").collect()
+    assert sorted(ids) == sorted(r[0] for r in want)
+
+
+def test_held_out_files_may_arrive_in_any_order(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(streaming, "load_model", lambda path: None)
+    answer = {"predicted_group": F.lit("TENTS"), "probability": F.lit(0.5), "prediction": F.lit(0.0)}
+    monkeypatch.setattr(streaming, "score_rows", lambda model, rows, labels, keep: rows.select(*keep).withColumns(answer))
+    lines = load_table(spark, sf0001, "holdout_lines")
+    lines = lines.unionByName(lines.withColumn("file_name", F.lit("a_first.csv")))  # every line again in an earlier file
+    lines.repartitionByRange(3, F.desc("file_name")).write.parquet(f"{tmp_path}/parts")
+    trained = TrainedModels("", spark.range(1), {"nb": ""}, {}, spark.range(1))
+    for part in sorted((tmp_path / "parts").glob("part-*")):
+        _copy_file(part, tmp_path / "holdout_lines.parquet")
+        stream = stream_table(spark, str(tmp_path), "holdout_lines", HOLDOUT_LINE_SCHEMA)
+        streaming.score_holdout_stream(spark, stream, trained, "nb", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    found = streaming.read_holdout_results(spark, f"{tmp_path}/out")
+    columns = ["file_name", "line_no", "status", "id", "main_text"]
+    assert _same(found.select(columns), parse_holdout_lines(lines).select(columns))
+    assert found.filter((F.col("status") == "ok") != F.col("predicted_group").isNotNull()).count() == 0

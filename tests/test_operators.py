@@ -155,3 +155,16 @@ def test_holdout_parsing_statuses(spark):
 def test_normalise_label_empty_becomes_null(spark):
     df = spark.createDataFrame([(" tents ",), ("",), (None,)], "g string")
     assert [r.n for r in df.select(normalise_label(F.col("g")).alias("n")).collect()] == ["TENTS", None, None]
+
+
+def test_approximate_manufacturers_are_close(spark, data_root):
+    from shelfsort.functions.text import normalise_label
+    from shelfsort.operators.products import approx_distinct_manufacturers
+
+    for folder in ("sf0.01", "sf0.1"):
+        feed = spark.read.parquet(str(data_root / folder / "products.parquet"))
+        exact = feed.groupBy(normalise_label(F.col("product_group")).alias("g")).agg(F.count_distinct("manufacturer").alias("n"))
+        want = {r["g"]: r["n"] for r in exact.collect()}
+        for row in approx_distinct_manufacturers(feed).collect():
+            n = want[row["product_group"]]
+            assert abs(row["approx_manufacturers"] - n) <= (n * 0.05 if n >= 1000 else 2)
