@@ -55,7 +55,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     labels = labels.select(id_column, F.col("quality").cast("double").alias("label")).dropna()
     share = min(1.0, SAMPLE_ROWS / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = docs.select(id_column, text).join(chosen, id_column).select(_features(text).alias("features"), "label")
+    # The sample's ids are bounded by SAMPLE_ROWS; sending them round spares a shuffle of all texts.
+    sample = docs.select(id_column, text).join(F.broadcast(chosen), id_column).select(_features(text).alias("features"), "label")
     folder = new_run_dir(docs.sparkSession, "quality")
     return LogisticRegression(regParam=0.001).fit(materialize(sample, f"{folder}/sample"))
 
