@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfsort.functions.messages import prediction_message
 from shelfsort.functions.text import normalise_label
 from shelfsort.operators import encode, evaluate
+from shelfsort.operators.terms import DEFAULT_LANGUAGE, stop_words_for
 from shelfsort.plans.preparation import ProductData, split_products
 from shelfsort.plans.term_bayes import accuracy_row, run_term_bayes
 from shelfsort.schema import DEFAULT_MAIN_TEXT, DEFAULT_MANUFACTURER, NAIVE_BAYES
@@ -154,9 +155,9 @@ def parts_as_products(part: DataFrame) -> DataFrame:
 
 
 def nb_documents_language(spark: SparkSession, base_dir: str) -> DataFrame:
-    data = ProductData(load_table(spark, base_dir, "products"), load_table(spark, base_dir, "stop_words"))
+    words = stop_words_for(load_table(spark, base_dir, "stop_words"), DEFAULT_LANGUAGE)
     labelled = split_products(documents_as_products(load_table(spark, base_dir, "documents")))
-    run = run_term_bayes(labelled, data.words)
+    run = run_term_bayes(labelled, words)
     return run.predictions.select(
         F.col("id").alias("doc_id"), F.col("product_group").alias("lang"),
         F.col("predicted_group").alias("predicted_lang"), "probability",
@@ -164,9 +165,9 @@ def nb_documents_language(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def nb_parts_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    data = ProductData(load_table(spark, base_dir, "products"), load_table(spark, base_dir, "stop_words"))
+    words = stop_words_for(load_table(spark, base_dir, "stop_words"), DEFAULT_LANGUAGE)
     labelled = split_products(parts_as_products(load_table(spark, base_dir, "part")))
-    run = run_term_bayes(labelled, data.words)
+    run = run_term_bayes(labelled, words)
     return run.predictions.select(
         F.col("id").alias("p_partkey"), F.col("product_group").alias("p_type"),
         F.col("predicted_group").alias("predicted_type"), "probability",
