@@ -56,7 +56,7 @@ def guesses_log10(value: str) -> float:
     """log10 of the guesses needed for ``value``, by its cheapest segmentation."""
     low = value.lower() if value.isascii() else "".join(c.lower() if c.isascii() else c for c in value)
     best = [0.0] + [float("inf")] * len(value)
-    walk = 0
+    walk = repeated = 0
     for at, char in enumerate(low):
         here = best[at]
 
@@ -69,8 +69,9 @@ def guesses_log10(value: str) -> float:
                 reach(end, log10(rank) + (0 if value[at:end] == low[at:end] else log10(2)))
         if char.isdigit() and (date := _DATE.match(low, at)):
             reach(date.end(), log10(150) if date.end() - at == 4 else log10(150 * 365))
-        if again := _REPEAT.match(low, at):
-            unit = again[1]
+        # A repeat is taken whole, from its start: a long one is read once, not from each of its characters.
+        if at >= repeated and (again := _REPEAT.match(low, at)):
+            unit, repeated = again[1], again.end()
             reach(again.end(), len(unit) * log10(26) + log10(len(again[0]) / len(unit)))
         walk = max(walk, at)
         while walk + 1 < len(low) and (low[walk], low[walk + 1]) in _STEPS:

@@ -46,3 +46,7 @@ def test_odd_rows(odd_docs, no_docs):
     assert odd_docs.select(secrets_column("text").alias("f")).where("size(f) > 0").count() == 0
     assert sorted(redact_secrets(odd_docs).collect(), key=str) == sorted(odd_docs.collect(), key=str)
     assert redact_secrets(no_docs).count() == 0
+
+
+def test_long_repeat_is_cheap_to_guess_and_quick_to_judge():
+    assert guesses_log10("a" * 200_000) < 8 < guesses_log10("ab9" * 3 + "t7#Kq!9z")
