@@ -97,16 +97,15 @@ def near_duplicates(
 def keep_one_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row of ``docs`` for each group of near copies: the one with the smallest id.
 
-    Of rows that repeat an id, or have none, one is kept for each group.
+    Null ids come last.  Rows that share the smallest id are parted by a hash of
+    their texts, so that exactly one row of each group stays.
     """
-    found = near_duplicates(docs.select(id_column, text_column), id_column, text_column)
-    kept = found.where(F.col(id_column).eqNullSafe(F.col("component_id"))).groupBy(F.col(id_column).alias("_kept")).agg(
-        F.count("*").alias("_copies")
-    )
-    rows = docs.join(kept, F.col(id_column).eqNullSafe(F.col("_kept")))
-    lone, repeated = rows.where("_copies = 1"), rows.where("_copies > 1")
-    unique = repeated.withColumn("_print", fingerprint_column(text_column)).dropDuplicates([id_column, "_print"])
-    return lone.select(docs.columns).unionAll(unique.select(docs.columns))
+    row = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("digest"))
+    found = near_duplicates(docs.select(row.alias("row"), text_column), "row", text_column)
+    kept = found.where("row = component_id").groupBy(F.col("row").alias("_kept")).agg(F.count("*").alias("_copies"))
+    rows = docs.join(kept, row == F.col("_kept"))
+    lone, repeated = rows.where("_copies = 1"), rows.where("_copies > 1").dropDuplicates(["_kept"])
+    return lone.select(docs.columns).unionAll(repeated.select(docs.columns))
 
 
 def link_fingerprints(prints: DataFrame, folder: str) -> DataFrame:

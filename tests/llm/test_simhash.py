@@ -70,3 +70,12 @@ def test_one_row_of_each_group_stays(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1, 3, 6, 7, 8, 9]
     assert simhash.keep_one_each(no_docs).count() == 0
+
+
+def test_one_row_stays_of_near_copies_that_share_an_id(spark):
+    words = [f"word{k}" for k in range(201)]
+    near = " ".join(words), " ".join([*words, "more"])
+    a, b = (simhash.fingerprint(text.encode()) for text in near)
+    assert 0 < (a ^ b).bit_count() <= simhash.MAX_BITS
+    docs = spark.createDataFrame([(i, text) for i in (5, None, 5) for text in near], "doc_id long, text string")
+    assert [r["doc_id"] for r in simhash.keep_one_each(docs).collect()] == [5]
