@@ -10,6 +10,8 @@ a secret, while ``changeme`` or ``password123`` is a placeholder.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 from math import log10
 
 import pyarrow as pa
@@ -93,9 +95,11 @@ def find_secrets(text: str) -> list[tuple[str, int, int, float | None]]:
     if any(hint in low for hint in _HINTS):
         # A value that is too short still uses up its text: what follows is searched after it.
         found += [("assign", *m.span(), guesses_log10(m[2])) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
-        fixed = [(start, end) for _, start, end, _ in found]
+        fixed = sorted((start, end) for _, start, end, _ in found)
+        starts, reached = [start for start, _ in fixed], list(accumulate((end for _, end in fixed), max))
         for m in _CONTEXT.finditer(text):
-            if not any(start < m.end(1) and m.start(1) < end for start, end in fixed):
+            before = bisect_left(starts, m.end(1))
+            if not before or reached[before - 1] <= m.start(1):
                 if (cost := guesses_log10(m[1])) >= HARD_TO_GUESS:
                     found.append(("guess", *m.span(1), cost))
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))

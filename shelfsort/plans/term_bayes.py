@@ -37,6 +37,12 @@ class TermBayesRun:
     model: TermNaiveBayes
     predictions: DataFrame  # id, product_group, prediction, predicted_group, probability
     classes: list[ClassInfo]
+    persisted: list[DataFrame]
+
+    def release(self) -> None:
+        """Drop the cached rows once the predictions have been used."""
+        for frame in self.persisted:
+            frame.unpersist()
 
 
 def run_term_bayes(
@@ -76,7 +82,10 @@ def run_term_bayes(
     vocabulary = features.select(*FEATURE_COLUMNS) if fit_on == "all" else None
     model = fit_term_naive_bayes(train, classes, vocabulary=vocabulary)
     test = features.filter(F.col("split") == "test").select(*FEATURE_COLUMNS)
-    return TermBayesRun(model=model, predictions=model.score(test, keep=("product_group",)), classes=classes)
+    return TermBayesRun(
+        model=model, predictions=model.score(test, keep=("product_group",)), classes=classes,
+        persisted=[with_terms, features],
+    )
 
 
 def accuracy_row(pred: DataFrame) -> DataFrame:
