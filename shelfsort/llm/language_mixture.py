@@ -142,7 +142,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         return pa.array(out, kind)
 
     kind = pa.struct({"lang": pa.string(), "score": pa.float64(), "shares": pa.map_(pa.string(), pa.float64())})
-    found = F.arrow_udf(predict, "lang string, score double, shares map<string,double>")(F.lower(text))
+    # Not deterministic as far as the optimiser knows: it would run the function again for a filter on its result.
+    found = F.arrow_udf(predict, "lang string, score double, shares map<string,double>").asNondeterministic()(F.lower(text))
     nothing = F.struct(
         F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.expr("cast(map() as map<string,double>)").alias("shares")
     )
