@@ -100,12 +100,17 @@ def keep_one_each(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Null ids come last.  Rows that share the smallest id are parted by a hash of
     their texts, so that exactly one row of each group stays.
     """
-    row = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("digest"))
+    # All fields may be null, as they may once written: struct types that differ in this would cost another shuffle.
+    row = F.struct(
+        F.when(F.col(id_column).isNull(), True).alias("unnamed"),
+        F.col(id_column).alias("id"),
+        F.when(F.col(text_column).isNotNull(), F.xxhash64(text_column)).alias("digest"),
+    )
     found = near_duplicates(docs.select(row.alias("row"), text_column), "row", text_column)
-    kept = found.where("row = component_id").groupBy(F.col("row").alias("_kept")).agg(F.count("*").alias("_copies"))
-    rows = docs.join(kept, row == F.col("_kept"))
-    lone, repeated = rows.where("_copies = 1"), rows.where("_copies > 1").dropDuplicates(["_kept"])
-    return lone.select(docs.columns).unionAll(repeated.select(docs.columns))
+    kept = found.where("row = component_id").select("row").distinct()
+    # Repeats are merged before the shuffle, which the join then shares.
+    rows = docs.select(row.alias("row"), F.struct(*docs.columns).alias("doc")).dropDuplicates(["row"])
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def link_fingerprints(prints: DataFrame, folder: str) -> DataFrame:
