@@ -240,7 +240,7 @@ def find_passages(
     """
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).where(
         "text is not null"
-    )
+    ).distinct()
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
     folder = new_run_dir(docs.sparkSession, "decontaminate")
     for k in range(blocks):
