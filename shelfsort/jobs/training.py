@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hashlib import sha256
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,21 +162,22 @@ def model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _labelled_features(spark: SparkSession, base_dir: str, label: str) -> tuple[DataFrame, DataFrame]:
+    """Written feature rows of all labelled products, and the label numbers."""
+    data = ProductData.load(spark, base_dir)
+    labels = data.labels.select("product_group", "label")
+    features = feature_pipeline(data.words).fit(data.train)
+    rows = features.transform(attach_labels(data.labelled, labels)).select("id", "split", "label", "features")
+    return write_features(rows, f"{new_run_dir(spark, label)}/features"), labels
+
+
 def lr_fit_to_convergence(spark: SparkSession, base_dir: str, max_iter: int = 300, tol: float = 1e-10) -> DataFrame:
     """Regularised multinomial logistic regression fitted to its optimum.
 
     Same objective as the project's model (L2 0.3 on standardised weights,
     unpenalised intercepts) with iterations until the objective stops moving.
     """
-    data = ProductData.load(spark, base_dir)
-    run_dir = new_run_dir(spark, "lr_convergence")
-    labelled = data.labelled
-    labels = data.labels.select("product_group", "label")
-    features = feature_pipeline(data.words).fit(data.train)
-    featurised = write_features(
-        features.transform(attach_labels(labelled, labels)).select("id", "split", "label", "features"),
-        f"{run_dir}/features",
-    )
+    featurised, labels = _labelled_features(spark, base_dir, "lr_convergence")
     # Same objective as the project's model, iterated to convergence, on the
     # slots training rows use (unused slots have zero variance and weight 0).
     lr = UsedSlotsLogisticRegression(maxIter=max_iter, tol=tol)
@@ -184,3 +186,30 @@ def lr_fit_to_convergence(spark: SparkSession, base_dir: str, max_iter: int = 30
     per_class = scored.select("id", F.posexplode(vector_to_array(F.col("probability"))).alias("label", "probability"))
     names = labels.select(F.col("label").cast("int").alias("label"), "product_group")
     return per_class.join(F.broadcast(names), "label").select("id", "product_group", "probability")
+
+
+def train_on_sliced_features(spark: SparkSession, base_dir: str, max_iter: int = 300, tol: float = 1e-10) -> DataFrame:
+    """Whether slots that no training row uses can be left out of the fit.
+
+    Logistic regression is fitted to its optimum on the full vector and on the
+    used slots.  One row for each: size, objective reached, and the largest
+    difference between the two fits' probabilities on test rows.
+    """
+    featurised, _ = _labelled_features(spark, base_dir, "sliced_features")
+    train = featurised.filter(F.col("split") == "train")
+    own_columns = {f"{kind}Col": f"full_{kind}" for kind in ("prediction", "rawPrediction", "probability")}
+    full = LogisticRegression(**registry.LR_PARAMS | own_columns | {"maxIter": max_iter, "tol": tol}).fit(train)
+    sliced = UsedSlotsLogisticRegression(maxIter=max_iter, tol=tol).fit(train)
+
+    scored = full.transform(sliced.transform(featurised.filter(F.col("split") == "test")))
+    differences = F.zip_with(
+        vector_to_array("probability"), vector_to_array("full_probability"), lambda used, whole: F.abs(used - whole)
+    )
+    tested = scored.agg(F.count("*"), F.max(F.array_max(differences))).first()
+    fits = [
+        (name, model.numFeatures, model.numFeatures * model.numClasses, tested[0], model.summary.objectiveHistory[-1], tested[1])
+        for name, model in (("full", full), ("used", sliced.stages[-1]))
+    ]
+    return spark.createDataFrame(
+        fits, "feature_set string, slots long, weights long, test_rows long, objective double, max_difference double"
+    )

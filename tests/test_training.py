@@ -51,3 +51,10 @@ def test_kept_models_answer_without_training(spark, sf001, trained, monkeypatch)
         assert found["product_group"] == (row["product_group"] or found["product_group"]) is not None
         assert found["source"] == ("given" if row["product_group"] else "predicted")
     assert not complete
+
+
+def test_unused_slots_can_be_left_out(spark, sf0001):
+    full, used = sorted(training.train_on_sliced_features(spark, sf0001).collect())
+    assert used["slots"] < full["slots"] and used["test_rows"] == full["test_rows"] > 0
+    assert used["objective"] == pytest.approx(full["objective"], abs=1e-6)
+    assert full["max_difference"] <= 1e-4
