@@ -10,8 +10,7 @@ a secret, while ``changeme`` or ``password123`` is a placeholder.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from itertools import accumulate
+from bisect import bisect_right
 from math import log10
 
 import pyarrow as pa
@@ -87,7 +86,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int, float | None]]:
     """``(kind, start, end, guesses)`` by start, then kind; ends are exclusive.
 
     ``guesses`` is the log10 guess cost of the value after a credential word.
-    Kind ``guess`` is such a value that no fixed pattern covers.
+    Kind ``guess`` is such a value that fixed patterns don't cover whole; it may
+    overlap their findings.
     """
     found = [("access", *m.span(), None) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span(), None) for m in _HEX.finditer(text)]
@@ -95,11 +95,16 @@ def find_secrets(text: str) -> list[tuple[str, int, int, float | None]]:
     if any(hint in low for hint in _HINTS):
         # A value that is too short still uses up its text: what follows is searched after it.
         found += [("assign", *m.span(), guesses_log10(m[2])) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
-        fixed = sorted((start, end) for _, start, end, _ in found)
-        starts, reached = [start for start, _ in fixed], list(accumulate((end for _, end in fixed), max))
+        starts, ends = [], []  # of the stretches that fixed patterns cover
+        for start, end in sorted((start, end) for _, start, end, _ in found):
+            if ends and start <= ends[-1]:
+                ends[-1] = max(ends[-1], end)
+            else:
+                starts.append(start)
+                ends.append(end)
         for m in _CONTEXT.finditer(text):
-            before = bisect_left(starts, m.end(1))
-            if not before or reached[before - 1] <= m.start(1):
+            before = bisect_right(starts, m.start(1))
+            if not before or ends[before - 1] < m.end(1):
                 if (cost := guesses_log10(m[1])) >= HARD_TO_GUESS:
                     found.append(("guess", *m.span(1), cost))
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))

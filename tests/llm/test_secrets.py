@@ -37,15 +37,17 @@ def test_segmentation_is_the_cheapest_sum():
     assert guesses_log10("dragonmonkey") == pytest.approx(guesses_log10("dragon") + guesses_log10("monkey"))
 
 
-def test_guessed_values_do_not_overlap_fixed_ones():
+def test_values_are_guessed_unless_fixed_patterns_cover_them_whole():
     digits = "0123456789abcdef" * 2
     text = f"pwd: t7#Kq!9zLw token=Zx81kQ+w pwd: {digits} pwd: u8#Kq!9zLw pwd: v9#{digits}"
     kinds = [kind for kind, *_ in find_secrets(text)]
-    assert kinds == ["guess", "assign", "hex", "guess", "hex"]
+    assert kinds == ["guess", "assign", "hex", "guess", "guess", "hex"]
+    assert places("password=hunter2x$K9!vQz") == [("assign", "password=hunter2x"), ("guess", "hunter2x$K9!vQz")]
 
 
 def test_masking():
     assert mask_secrets("a password=abcdef1 b") == "a [secret] b"
+    assert mask_secrets("a password=hunter2x$K9!vQz b") == "a [secret] b"
     assert mask_secrets("nothing here") == "nothing here"
 
 
