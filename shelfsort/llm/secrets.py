@@ -28,7 +28,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?)["']?\s{0,4}(?:[:=]|is\s)\s{0,4}["']?([^\s"'<>]{6,})""",
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?)["']?\s*+(?:[:=]|is\s)\s*+["']?([^\s"'<>]{6,})""",
     re.IGNORECASE | re.ASCII,
 )
 #: One of these is in every text that a credential pattern can match.

@@ -28,6 +28,12 @@ def test_values_that_are_hard_to_guess():
     assert places("pwd: changeme") == places("pwd: password123") == []
 
 
+def test_any_number_of_blanks_around_the_separator():
+    assert mask_secrets("password        = t7#Kq!9zLw") == "password        = [secret]"
+    assert places("pwd" + " " * 300_000 + ":" + "\t" * 300_000 + "t7#Kq!9zLw") == [("guess", "t7#Kq!9zLw")]
+    assert places(("pwd" + " " * 300_000) * 2) == []
+
+
 @pytest.mark.parametrize("easy, hard", [("password", "pwssaodr"), ("20240131", "97315084"), ("aaaaaaaaaa", "akqzmwpxva"), ("qwertyuiop", "qeoruwiptx"), ("abcabcabc", "abdacbcba")])
 def test_patterns_cost_less_than_the_same_characters_mixed(easy, hard):
     assert guesses_log10(easy) < guesses_log10(hard)
