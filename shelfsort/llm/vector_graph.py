@@ -5,7 +5,7 @@ graph is built for each: sparse upper layers lead a search towards its target,
 the bottom layer links every vector with diverse neighbours.  Every vector then
 searches every shard of its label.  A search keeps a beam of the best vectors
 seen; beams are widened while they hold nothing but matches, and while a sample
-compared with a full scan of the shard shows that matches were missed.
+compared with a full scan of the shard shows that near vectors were missed.
 
 Equal vectors count as one with a multiplicity, so copies never crowd a graph.
 """
@@ -28,8 +28,9 @@ NEIGHBOURS = 12
 BUILD_BEAM, BEAM = 32, 64
 #: Searches run side by side.
 TOGETHER = 256
-#: Searches of each shard that are compared with a full scan, and the share of matches they must find.
-AUDITED, MIN_RECALL = 64, 0.99
+#: Searches of each shard that are compared with a full scan, and the share they must find of their
+#: matches and nearest vectors: so many, as a vector is the nearest to itself.
+AUDITED, MIN_RECALL, NEAREST = 64, 0.99, 2
 
 
 class Graph:
@@ -132,30 +133,38 @@ class Graph:
 
     def matches(self, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of query and vector whose cosine, in double precision, is at least ``least``."""
-        audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-        beam = min(BEAM, len(self.exact))
-        while beam < len(self.exact):
-            _, found = self._range(queries[audited], least, beam)
-            true = int((queries[audited] @ self.exact.T >= least).sum())
-            if len(found) >= MIN_RECALL * true:
+        size = len(self.exact)
+        audited = queries[np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))]
+        near = audited @ self.exact.T
+        # Few visitors from another shard match anything here; what is nearest to them shows whether searches arrive.
+        nearest = np.partition(near, -min(NEAREST, size), axis=1)[:, -min(NEAREST, size)]
+        floor = np.minimum(least, nearest - 1e-9)
+        true = (near >= floor[:, None]).sum(axis=1)
+        beam = min(BEAM, size)
+        while beam < size:
+            row, _ = self._range(audited, floor, beam)
+            if (np.bincount(row, minlength=len(audited)) / true).mean() >= MIN_RECALL:
                 break
-            beam *= 2
-        return self._range(queries, least, beam)
+            # A beam reads the neighbours of all that it holds: from some width on, a full scan reads no more.
+            beam = 2 * beam if 4 * beam * NEIGHBOURS < size else size
+        return self._range(queries, np.full(len(queries), least), beam)
 
     def _range(self, queries, least, beam) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of query and vector whose cosine is at least the query's ``least``."""
         pairs = [(np.zeros(0, int), np.zeros(0, int))]
         for start in range(0, len(queries), TOGETHER):
             rows, width = np.arange(start, min(start + TOGETHER, len(queries))), beam
             while len(rows):
                 if width > 4 * beam or width >= len(self.exact):  # very many matches: scan the shard
-                    row, node = np.nonzero(queries[rows] @ self.exact.T >= least)
+                    row, node = np.nonzero(queries[rows] @ self.exact.T >= least[rows, None])
                     pairs.append((rows[row], node))
                     break
                 ids, near = self._search(queries[rows].astype(np.float32), width)
-                full = near[:, -1] >= least - 1e-4
-                row, place = np.nonzero((near >= least - 1e-4) & ~full[:, None])
+                nearly = least[rows, None] - 1e-4
+                full = near[:, -1] >= nearly[:, 0]
+                row, place = np.nonzero((near >= nearly) & ~full[:, None])
                 node = ids[row, place]
-                right = np.einsum("nd,nd->n", queries[rows[row]], self.exact[node]) >= least
+                right = np.einsum("nd,nd->n", queries[rows[row]], self.exact[node]) >= least[rows[row]]
                 pairs.append((rows[row][right], node[right]))
                 rows, width = rows[full], 4 * width
         return tuple(np.concatenate(side) for side in zip(*pairs))
@@ -183,8 +192,10 @@ def _visit(least: float):
         row, node = Graph(vectors, layers).matches(_unit(visitors["vector"]), least)
         other = own[row] != ids[node]
         row, node = row[other], node[other]
-        links = np.bincount(row, copies[node], len(own)).astype(np.int64)
-        return pd.DataFrame({"id": own, "links": links, "tied_to": _smallest_tied(own, own[row], ids[node])})
+        # Vectors of another shard are listed too: their own searches may miss the visitor.
+        every = np.concatenate([own, np.setdiff1d(ids[node], own)])
+        links = np.bincount(row, copies[node], len(every)).astype(np.int64)
+        return pd.DataFrame({"id": every, "links": links, "tied_to": _smallest_tied(every, own[row], ids[node])})
 
     return visit
 

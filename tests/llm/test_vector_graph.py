@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shelfsort.llm import vector_graph
@@ -24,6 +25,24 @@ def test_search_finds_the_matches():
     assert len(row) >= 0.99 * true.sum()
 
 
+def test_beams_widen_for_visitors_that_rarely_match(monkeypatch):
+    monkeypatch.setattr(vector_graph, "BEAM", 2)
+    vectors, visitors = np.random.default_rng(3).normal(size=(2, 4000, 128))
+    rare = np.arange(4000) % 10 == 5
+    rare[np.linspace(0, 3999, vector_graph.AUDITED).astype(int)] = False
+    visitors[rare] = vectors[rare] + 0.01 * visitors[rare]
+    vectors, visitors = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (vectors, visitors))
+    row, _ = Graph(vectors).matches(visitors, 0.98)
+    assert len(row) >= 0.99 * (visitors @ vectors.T >= 0.98).sum()
+
+
+def test_a_visit_ties_both_sides():
+    shard = pd.DataFrame({"id": [5, 6], "copies": [1, 1], "vector": [[1.0, 0.0], [0.0, 1.0]], "shards": [2, 2]})
+    visitors = pd.DataFrame({"id": [1], "vector": [[1.0, 0.01]]})
+    found = vector_graph._visit(0.98)(vector_graph._build(("a", 0), shard), visitors)
+    assert found.to_numpy().tolist() == [[1, 1, 1], [5, 0, 1]]
+
+
 @pytest.mark.parametrize("shard_rows", [20_000, 150])
 def test_links_and_components(spark, monkeypatch, shard_rows):
     monkeypatch.setattr(vector_graph, "SHARD_ROWS", shard_rows)
