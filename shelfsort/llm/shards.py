@@ -30,21 +30,50 @@ def assign_shards(
     """``(id, shard, depth, shard_rows, shard_bytes)`` for every row of ``docs``.
 
     ``shard`` is the bucket's hash prefix in binary, ``depth`` bits long (empty
-    if one shard holds all).  A shard's texts take at most ``max_bytes``, except
-    where rows of a single id are larger together: they can't be parted and get
-    a shard of their own.  Null texts take no bytes; null ids share a hash.
+    if one shard holds all).  A shard's texts take at most ``max_bytes``, unless
+    it is a single row.  Where rows of one id are too large together, the bits
+    after those that part them from other ids come from a hash of the text, and
+    for equal texts from one of the row's place.  Null texts take no bytes; null
+    ids share a hash.
     """
     folder = new_run_dir(docs.sparkSession, "shards")
     size = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long")
+    hashes = F.array(F.xxhash64(id_column), F.xxhash64(text_column), F.xxhash64(F.monotonically_increasing_id()))
     rest = materialize(
-        docs.select(F.col(id_column).alias("id"), F.xxhash64(id_column).alias("hash"), size.alias("bytes")), f"{folder}/rows"
+        docs.select(F.col(id_column).alias("id"), hashes.alias("hashes"), size.alias("bytes"), F.lit("").alias("stem")),
+        f"{folder}/rows",
     )
-    total = rest.agg(F.sum("bytes")).first()[0] or 0
+    shards = None
+    for level in range(3):
+        placed, crowded = _split(rest.withColumn("hash", F.col("hashes")[level]), max_bytes, f"{folder}/{level}")
+        for more in placed:
+            shards = more if shards is None else shards.unionAll(more)
+        if not crowded:
+            break
+        rest = crowded[0]
+        for more in crowded[1:]:
+            rest = rest.unionAll(more)
+        rest = materialize(rest, f"{folder}/{level}/crowded")
+    return shards.select(
+        F.col("id").alias(id_column), "shard", F.length("shard").alias("depth"), "shard_rows", "shard_bytes"
+    )
+
+
+def _split(rest: DataFrame, max_bytes: int, folder: str) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Split each ``stem`` of the rows by ``hash``: rows with their shards, and rows that need another hash.
+
+    The latter are several rows with one hash that are over the limit together;
+    their new stem is the shard that they would share.
+    """
+    total = rest.groupBy("stem").agg(F.sum("bytes").alias("bytes")).agg(F.max("bytes")).first()[0] or 0
     above, depth = -1, min(64, max(0, ceil(log2(max(1, total / max_bytes)))) + SPARE_BITS)
-    placed = []
+    bits = F.when(F.col("bucket.depth") == 0, F.lit("")).otherwise(F.expr("lpad(bin(bucket.prefix), bucket.depth, '0')"))
+    shard = F.concat("stem", bits)
+    crowd = (F.col("bucket.shard_bytes") > max_bytes) & (F.col("bucket.shard_rows") > 1)
+    placed, crowded = [], []
     while True:
         celled = rest.withColumn("cell", _prefix(depth))
-        cells = celled.groupBy("cell").agg(
+        cells = celled.groupBy("stem", "cell").agg(
             F.count("*").alias("n"), F.sum("bytes").alias("bytes"), F.min("hash").alias("low"), F.max("hash").alias("high")
         )
         levels = cells.withColumn("depth", F.explode(F.sequence(F.lit(above + 1), F.lit(depth)))).withColumn(
@@ -53,7 +82,7 @@ def assign_shards(
                 F.call_function("shiftrightunsigned", "cell", depth - F.col("depth"))
             ),
         )
-        buckets = levels.groupBy("depth", "prefix").agg(
+        buckets = levels.groupBy("stem", "depth", "prefix").agg(
             F.sum("n").alias("shard_rows"),
             F.sum("bytes").alias("shard_bytes"),
             (F.min("low") == F.max("high")).alias("whole"),
@@ -63,17 +92,19 @@ def assign_shards(
             F.when((F.col("shard_bytes") <= max_bytes) | F.col("whole"), F.col("depth")),
         )
         directory = materialize(
-            levels.select("cell", "depth", "prefix").join(buckets, ["depth", "prefix"]).groupBy("cell").agg(first.alias("bucket")),
+            levels.select("stem", "cell", "depth", "prefix")
+            .join(buckets, ["stem", "depth", "prefix"])
+            .groupBy("stem", "cell")
+            .agg(first.alias("bucket")),
             f"{folder}/directory-{depth}",
         )
-        placed.append(celled.join(directory.where("bucket is not null"), "cell").select("id", "bucket.*"))
-        full = directory.where("bucket is null").select("cell")
+        found = celled.join(directory.where(~crowd), ["stem", "cell"])
+        placed.append(found.select("id", shard.alias("shard"), "bucket.shard_rows", "bucket.shard_bytes"))
+        over = directory.where(crowd)
+        if not over.isEmpty():
+            crowded.append(celled.join(over, ["stem", "cell"]).select("id", "hashes", "bytes", shard.alias("stem")))
+        full = directory.where("bucket is null").select("stem", "cell")
         if depth == 64 or full.isEmpty():
-            break
-        rest = celled.join(full, "cell", "left_semi").drop("cell")
+            return placed, crowded
+        rest = celled.join(full, ["stem", "cell"], "left_semi").drop("cell")
         above, depth = depth, min(64, depth + 8)
-    shards = placed[0]
-    for more in placed[1:]:
-        shards = shards.unionAll(more)
-    bits = F.when(F.col("depth") == 0, F.lit("")).otherwise(F.expr("lpad(bin(prefix), depth, '0')"))
-    return shards.select(F.col("id").alias(id_column), bits.alias("shard"), "depth", "shard_rows", "shard_bytes")
