@@ -50,17 +50,18 @@ def trigram_slots(data: bytes) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, text: str, lang: str, rows_per_language: int = 1000) -> LanguageModel:
-    """Learn from about ``rows_per_language`` whole texts of each language.
+    """Learn from about ``rows_per_language`` different whole texts of each language.
 
     The sample is chosen by a hash of the text, so the same rows give the same
-    model under any partitioning.  Rows with a null text or language teach
+    model under any partitioning.  Copies of a text count once.  Rows with a null text or language teach
     nothing.  The model is at most ``SLOTS`` numbers per language.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna().withColumn("hash", F.xxhash64("text"))
+    sizes = {row["lang"]: row["count"] for row in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, rows_per_language / n)))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.try_element_at(shares, F.col("lang")) * 1_000_000
-    sample = rows.where(chosen if sizes else F.lit(False)).select("lang", F.lower("text").alias("text"))
+    chosen = F.pmod("hash", F.lit(1_000_000)) < F.try_element_at(shares, F.col("lang")) * 1_000_000
+    different = rows.where(chosen if sizes else F.lit(False)).dropDuplicates(["lang", "hash"])
+    sample = different.select("lang", F.lower("text").alias("text"))
 
     def count(batches):
         for batch in batches:

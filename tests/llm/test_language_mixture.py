@@ -26,6 +26,15 @@ def test_mixed_text_has_both_languages(spark, data_root):
     assert 0.55 < row["score"] < 0.8
 
 
+def test_copies_teach_once(spark):
+    texts = [("the mill by the river", "en"), ("a walk in the woods", "en"), ("die alte Mühle am Fluss", "de"), ("ein Weg im Wald", "de")]
+    once = spark.createDataFrame(texts, "text string, lang string")
+    copied = once.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50))))
+    want, found = fit_languages(once, "text", "lang"), fit_languages(copied, "text", "lang", rows_per_language=10)
+    assert found.languages == want.languages == ["de", "en"]
+    assert (found.weights == want.weights).all()
+
+
 def test_odd_rows(odd_docs, no_docs):
     model = fit_languages(odd_docs, "text", "lang")
     found = identify_languages(odd_docs, model, output="lang").select("doc_id", "lang.lang", "lang.score").collect()
