@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shelfsort.llm import (
+    collocations,
     decontaminate,
     language_mixture,
     length_buckets,
+    repeated_passages,
     secrets,
     shards,
     simhash,
@@ -113,3 +115,14 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each embedding belongs to."""
     return vector_graph.near_duplicate_vectors(load_table(spark, folder, "embeddings"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier ones, and a digest of the words that stay."""
+    found = repeated_passages.remove_repeats(load_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most tightly bound phrases of each language."""
+    return collocations.mine_collocations(load_table(spark, folder, "documents"))
