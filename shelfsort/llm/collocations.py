@@ -28,7 +28,7 @@ FULL_SCORE = 1_000_000
 #: The first floor lies at the pair of this many times the rank asked for; each further one at ``WIDER`` times that.
 AHEAD, WIDER = 2, 8
 #: Prefixes sent to the texts at a time, and different phrases that a task counts before it passes them on.
-FRONTIER, HELD = 500_000, 250_000
+FRONTIER, HELD = 500_000, 150_000
 
 _END = b"\n"  # parts the pieces of a text; no word holds it
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + 9 * _END)
@@ -73,35 +73,41 @@ def _words_and_pairs(lang: str, words: list[bytes], start: int, end: int):
     yield {b"": len(own) - own.count(_END)}  # all words of the language
 
 
-def _grow(docs: DataFrame, size: int, prefixes: DataFrame, suffixes: DataFrame, least: int) -> DataFrame:
-    """Frequent phrases of ``size`` words that begin with one of ``prefixes`` or end with one of ``suffixes``."""
-    wanted = prefixes.select("lang", "phrase", F.lit(True).alias("first")).unionAll(
-        suffixes.select("lang", "phrase", F.lit(False).alias("first"))
-    ).distinct()
-    wanted = materialize(wanted, f"{new_run_dir(docs.sparkSession, 'collocations')}/frontier")
+def _grow(docs: DataFrame, wanted: DataFrame, least: int) -> DataFrame:
+    """Frequent phrases that a word makes of those ``wanted``: ``(lang, phrase, before)`` rows.
+
+    The word comes before the phrase if ``before`` is true, else after it.
+    """
+    wanted = materialize(wanted.distinct(), f"{new_run_dir(docs.sparkSession, 'collocations')}/frontier")
     blocks = wanted.count() // FRONTIER + 1
-    return reduce(
-        DataFrame.unionAll,
-        [_count(docs, _extensions(wanted.where(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == k), size)) for k in range(blocks)],
-    ).where(F.col("n") >= least)
+    grown = [_count(docs, _extensions(wanted.where(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == k))) for k in range(blocks)]
+    return reduce(DataFrame.unionAll, grown).where(F.col("n") >= least).distinct()
 
 
-def _extensions(wanted: DataFrame, size: int):
-    known: dict[tuple[str, bool], set[bytes]] = defaultdict(set)
+def _extensions(wanted: DataFrame):
+    known: dict[str, dict[int, tuple[set[bytes], set[bytes]]]] = defaultdict(lambda: defaultdict(lambda: (set(), set())))
     for row in wanted.toLocalIterator():
-        known[row["lang"], row["first"]].add(row["phrase"].encode())
-    known = dict(known)
+        phrase = row["phrase"].encode()
+        known[row["lang"]][phrase.count(b" ") + 1][row["before"]].add(phrase)
+    known = {lang: dict(sizes) for lang, sizes in known.items()}
 
     def grams(lang: str, words: list[bytes], start: int, end: int):
-        first, last = known.get((lang, True), frozenset()), known.get((lang, False), frozenset())
-        if first or last:
-            own = words[start : end + size - 1]
-            parts = list(map(b" ".join, zip(*(own[k:] for k in range(size - 1)))))
-            yield [a + b" " + word for a, b, word in zip(parts, parts[1:], own[size - 1 :]) if a in first or b in last]
+        for size, (first, last) in known.get(lang, {}).items():
+            own = words[start : end + size]
+            parts = list(map(b" ".join, zip(*(own[k:] for k in range(size)))))
+            yield [a + b" " + word for a, b, word in zip(parts, parts[1:], own[size:]) if a in first or b in last]
 
     return grams
 
 
+def _after(phrases: DataFrame) -> DataFrame:
+    return phrases.select("lang", "phrase", F.lit(False).alias("before"))
+
+
+def _before(phrases: DataFrame) -> DataFrame:
+    return phrases.select("lang", "phrase", F.lit(True).alias("before"))
+
+
 def _ratio(a: Column, total: Column) -> Column:
     """``2 * FULL_SCORE * a / total``, rounded down; the product may exceed 64 bits."""
     return F.call_function("div", a.cast("decimal(20,0)") * F.lit(2 * FULL_SCORE), total.cast("decimal(21,0)"))
@@ -202,16 +208,15 @@ def _settle(docs: DataFrame, counts: DataFrame, pairs: DataFrame, least: int, fo
     """All phrases that survive with a score of at least their language's ``floor``."""
     floors = pairs.select("lang", "floor").distinct()
     promising, good = pairs.where("bound >= floor"), pairs.where("score >= floor")
-    threes = materialize(_grow(docs, 3, promising, good, least), f"{folder}/threes")
+    threes = materialize(_grow(docs, _after(promising).unionAll(_before(good)), least), f"{folder}/threes")
 
     scored_threes = materialize(_score(threes, counts).join(F.broadcast(floors), "lang"), f"{folder}/scored_threes")
     promising_threes, good_threes = scored_threes.where("bound >= floor"), scored_threes.where("score >= floor")
-    fours = materialize(_grow(docs, 4, promising_threes, good_threes, least), f"{folder}/fours")
-
     # The last three words of a phrase of four may be a phrase that was not promising itself.
-    tails = promising_threes.select("lang", F.substring_index("phrase", " ", -2).alias("phrase")).distinct()
-    tails = tails.join(promising.select("lang", "phrase"), ["lang", "phrase"], "left_anti")
-    parts = counts.unionAll(threes.unionAll(_grow(docs, 3, tails, tails.limit(0), least)).distinct())
+    tails = promising_threes.select("lang", F.substring_index("phrase", " ", -2).alias("phrase"))
+    tails = tails.join(promising, ["lang", "phrase"], "left_anti")
+    grown = materialize(_grow(docs, _after(promising_threes).unionAll(_before(good_threes)).unionAll(_after(tails)), least), f"{folder}/fours")
+    fours, parts = grown.where(F.size(F.split("phrase", " ")) == 4), counts.unionAll(threes.unionAll(grown).distinct())
     good_fours = _score(fours, parts).join(F.broadcast(floors), "lang").where("score >= floor")
 
     columns = ["lang", "phrase", "a", "l", "r", "score"]
