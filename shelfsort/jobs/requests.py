@@ -13,8 +13,9 @@ from shelfsort.plans.models import TrainedModels, answer_columns, load_model, sc
 from shelfsort.plans.preparation import ProductData
 from shelfsort.jobs.training import kept_models
 from shelfsort.sources.tables import load_table
-from shelfsort.workspace import new_run_dir
+from shelfsort.workspace import materialize, new_run_dir
 
+ANSWER_SCHEMA = "request_id long, algorithm_name string, predicted_group string, probability double, message string"
 ANSWER_COLUMNS = ["request_id", "algorithm_name", "predicted_group", "probability", "message"]
 
 
@@ -77,12 +78,13 @@ def score_requests(trained: TrainedModels, deduped: DataFrame, algorithms=("lr",
 def score_requests_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answers for every routed request, written partitioned by algorithm."""
     trained, run_dir = kept_models(spark, base_dir), new_run_dir(spark, "requests_batch")
-    deduped = req.dedupe_requests(load_table(spark, base_dir, "product_requests")).persist()
-    answers = score_requests(trained, deduped).select(*ANSWER_COLUMNS)
-    out_dir = f"{run_dir}/answers"
-    answers.write.partitionBy("algorithm_name").parquet(out_dir)
+    deduped = materialize(req.dedupe_requests(load_table(spark, base_dir, "product_requests")), f"{run_dir}/requests")
+    # One write for each model: a joint plan would compare the descriptions of both vectors' slots again and again.
+    for key in ("lr", "nb"):
+        answers = score_requests(trained, deduped, (key,)).select(*ANSWER_COLUMNS)
+        answers.write.mode("append").partitionBy("algorithm_name").parquet(f"{run_dir}/answers")
     req.route_requests(deduped).filter(F.col("route") == "rejected").write.parquet(f"{run_dir}/rejected")
-    return spark.read.parquet(out_dir).select(*ANSWER_COLUMNS)
+    return spark.read.schema(ANSWER_SCHEMA).parquet(f"{run_dir}/answers")
 
 
 def predict_single_request(spark: SparkSession, base_dir: str, request_id: int | None = None) -> DataFrame:

@@ -31,10 +31,12 @@ from shelfsort.sources.tables import load_table, path_exists
 from shelfsort.workspace import materialize, new_run_dir, workspace_root
 
 
-def train(spark: SparkSession, base_dir: str, algorithms=("lr", "nb"), label: str = "training") -> TrainedModels:
+def train(
+    spark: SparkSession, base_dir: str, algorithms=("lr", "nb"), label: str = "training", **features: str | int
+) -> TrainedModels:
     """Train the named models on the products of ``base_dir`` in a fresh run folder."""
     data = ProductData.load(spark, base_dir)
-    return train_models(spark, data.current, data.words, new_run_dir(spark, label), algorithms)
+    return train_models(spark, data.current, data.words, new_run_dir(spark, label), algorithms, **features)
 
 
 def feed_state(spark: SparkSession, base_dir: str) -> str:
@@ -107,6 +109,35 @@ def train_registered_estimator(spark: SparkSession, base_dir: str, name: str = "
     return train(spark, base_dir, (name,), f"estimator_{registry.resolve(name)}").metrics
 
 
+def train_on_tfidf_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both models on terms weighted by inverse document frequency: their answers for each test row."""
+    trained = train(spark, base_dir, ("nb", "lr"), "tfidf_training", weighting="tfidf")
+    nb, lr = (
+        _reloaded_predictions(trained, key).withColumnsRenamed(
+            {"predicted_group": f"{key}_group", "probability": f"{key}_probability"}
+        )
+        for key in ("nb", "lr")
+    )
+    return nb.join(lr.drop("product_group"), "id")
+
+
+def train_support_vector_machine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each test row's probability for every group, by the reloaded support vector machines."""
+    trained = train(spark, base_dir, ("svm",), "support_vectors")
+    scored = load_model(trained.model_path("svm")).transform(trained.test_rows)
+    names = trained.label_map.select(F.col("label").cast("int").alias("label"), F.col("product_group").alias("candidate_group"))
+    return (
+        scored.select("id", "product_group", F.posexplode(vector_to_array("probability")).alias("label", "probability"))
+        .join(F.broadcast(names), "label")
+        .select("id", "product_group", "candidate_group", "probability")
+    )
+
+
+def train_neural_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reloaded neural network's answer for each test row."""
+    return _reloaded_predictions(train(spark, base_dir, ("mlp",), "neural_network"), "mlp")
+
+
 def accuracy_answers(metrics: DataFrame, algorithm_ids=(1, 2)) -> DataFrame:
     """The accuracy sentence per algorithm id, read from a metrics table."""
     for algorithm_id in algorithm_ids:

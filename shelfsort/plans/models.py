@@ -6,8 +6,10 @@ requests and held-out rows are encoded exactly as the training rows were
 stages are fitted on training rows only.
 
 Features: hashed term counts of both text fields (262144 buckets each, after
-lower-casing, splitting at white space and removing stop words) followed by
-the one-hot manufacturer.  Unseen manufacturers (and any value met only at
+lower-casing, splitting at white space and removing stop words), weighted by
+inverse document frequency if asked for, followed by the one-hot manufacturer.
+A feed with very many manufacturers can have them hashed instead, so that no
+list of them is gathered.  The last stage names the predicted group.  Unseen manufacturers (and any value met only at
 scoring time) map to the index reserved by ``handleInvalid='keep'``, which
 one-hot encoding with ``dropLast`` turns into the all-zero vector.
 """
@@ -19,7 +21,9 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
+    IDF,
     HashingTF,
+    IndexToString,
     OneHotEncoder,
     RegexTokenizer,
     SQLTransformer,
@@ -42,50 +46,61 @@ from shelfsort.workspace import materialize
 
 
 def feature_pipeline(
-    stop_words: Sequence[str], num_buckets: int = NUM_BUCKETS, manufacturer_encoding: str = "one_hot"
+    stop_words: Sequence[str],
+    num_buckets: int = NUM_BUCKETS,
+    manufacturer_encoding: str = "one_hot",
+    weighting: str = "tf",
 ) -> Pipeline:
-    """Unfitted feature stages producing ``features`` from prepared rows."""
+    """Unfitted feature stages producing ``features`` from prepared rows.
+
+    ``manufacturer_encoding`` is one_hot, hashed (one of ``num_buckets`` slots) or
+    index (a number); ``weighting`` of terms is tf or tfidf.
+    """
+    if weighting not in ("tf", "tfidf"):
+        raise ValueError(f"unknown weighting {weighting!r}")
     stages = []
     for field_name, column in TEXT_FIELDS.items():
-        stages.append(
+        counts = f"{field_name}_vec" if weighting == "tf" else f"{field_name}_counts"
+        stages += [
             RegexTokenizer(
                 inputCol=column, outputCol=f"{field_name}_tokens", pattern="\\s+", gaps=True,
                 toLowercase=True, minTokenLength=1,
-            )
-        )
-        stages.append(
+            ),
             StopWordsRemover(
                 inputCol=f"{field_name}_tokens", outputCol=f"{field_name}_terms",
                 stopWords=list(stop_words), caseSensitive=False, locale="en_US",
-            )
-        )
-        stages.append(HashingTF(inputCol=f"{field_name}_terms", outputCol=f"{field_name}_vec", numFeatures=num_buckets))
-    # Category values become attribute names in the vector metadata, which
-    # may not be empty; a fixed prefix keeps every value (even "") distinct
-    # and non-empty without changing the frequency order.
-    stages.append(
-        SQLTransformer(statement="SELECT *, concat('m:', manufacturer) AS manufacturer_key FROM __THIS__")
-    )
+            ),
+            HashingTF(inputCol=f"{field_name}_terms", outputCol=counts, numFeatures=num_buckets),
+        ]
+        if weighting == "tfidf":
+            stages.append(IDF(inputCol=counts, outputCol=f"{field_name}_vec"))
+    stages += _manufacturer_stages(manufacturer_encoding, num_buckets)
     stages.append(
-        StringIndexer(
-            inputCol="manufacturer_key", outputCol="manufacturer_idx", handleInvalid="keep",
-            stringOrderType="frequencyDesc",
-        )
-    )
-    if manufacturer_encoding == "one_hot":
-        stages.append(OneHotEncoder(inputCols=["manufacturer_idx"], outputCols=["manufacturer_vec"], dropLast=True))
-        manufacturer_col = "manufacturer_vec"
-    elif manufacturer_encoding == "index":
-        manufacturer_col = "manufacturer_idx"
-    else:
-        raise ValueError(f"unknown manufacturer encoding {manufacturer_encoding!r}")
-    stages.append(
-        VectorAssembler(inputCols=[f"{f}_vec" for f in TEXT_FIELDS] + [manufacturer_col], outputCol="assembled")
+        VectorAssembler(inputCols=[f"{f}_vec" for f in TEXT_FIELDS] + ["manufacturer_vec"], outputCol="assembled")
     )
     stages.append(SQLTransformer(statement="SELECT * EXCEPT (assembled), coalesce(assembled) AS features FROM __THIS__"))
     return Pipeline(stages=stages)
 
 
+def _manufacturer_stages(encoding: str, num_buckets: int) -> list:
+    if encoding == "hashed":
+        return [
+            SQLTransformer(statement="SELECT *, array(manufacturer) AS manufacturer_value FROM __THIS__"),
+            HashingTF(inputCol="manufacturer_value", outputCol="manufacturer_vec", numFeatures=num_buckets),
+        ]
+    if encoding not in ("one_hot", "index"):
+        raise ValueError(f"unknown manufacturer encoding {encoding!r}")
+    # Category values become attribute names in the vector metadata, which
+    # may not be empty; a fixed prefix keeps every value (even "") distinct
+    # and non-empty without changing the frequency order.
+    named = SQLTransformer(statement="SELECT *, concat('m:', manufacturer) AS manufacturer_key FROM __THIS__")
+    index = StringIndexer(inputCol="manufacturer_key", handleInvalid="keep", stringOrderType="frequencyDesc")
+    if encoding == "index":
+        return [named, index.setOutputCol("manufacturer_vec")]
+    one_hot = OneHotEncoder(inputCols=["manufacturer_idx"], outputCols=["manufacturer_vec"], dropLast=True)
+    return [named, index.setOutputCol("manufacturer_idx"), one_hot]
+
+
 def write_features(featurised: DataFrame, path: str) -> DataFrame:
     """Write feature rows and read them back, without names for the vector's slots.
 
@@ -154,9 +169,11 @@ def train_models(
     stop_words: Sequence[str],
     run_dir: str,
     algorithms: Sequence[str] = ("lr", "nb"),
+    **features: str | int,
 ) -> TrainedModels:
     """Prepare, featurise once, then fit, save, score and evaluate each model.
 
+    ``features`` are options of ``feature_pipeline``.
     ``current`` holds current products.  Rows without a label are written to
     ``<run_dir>/quarantine``; the label map to ``<run_dir>/label_map``; the
     metrics to ``<run_dir>/metrics``; models to ``<run_dir>/models/<name>``.
@@ -171,7 +188,9 @@ def train_models(
     labels = materialize(label_index(train), f"{run_dir}/label_index")
     label_map = labels.select("product_group", "label")
     label_map.write.parquet(f"{run_dir}/label_map")
-    features_model = feature_pipeline(stop_words).fit(train)
+    features_model = feature_pipeline(stop_words, **features).fit(train)
+    groups = [r.product_group for r in label_map.orderBy("label").collect()]
+    names = IndexToString(inputCol="prediction", outputCol="group_name", labels=groups)
     featurised = features_model.transform(attach_labels(labelled, label_map)).select(
         "id", "product_group", "split", "label", "features"
     )
@@ -184,7 +203,7 @@ def train_models(
     for name in algorithms:
         key = registry.resolve(name)
         fitted = registry.build(key).fit(train_features)
-        full = PipelineModel(stages=list(features_model.stages) + [fitted])
+        full = PipelineModel(stages=[*features_model.stages, fitted, names])
         paths[key] = f"{run_dir}/models/{key}"
         save_model(full, paths[key])
         models[key] = full

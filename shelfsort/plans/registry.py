@@ -1,8 +1,9 @@
 """Estimators by name: the plug-in point for further classifiers.
 
 Each entry builds a fresh, unfitted Spark ML classifier that reads the
-``features`` and ``label`` columns.  Requests name the algorithm either by
-number (1, 2) or by short name (lr, nb).
+``features`` and ``label`` columns.  Its fitted model must give each row a
+``prediction`` and a ``probability``.  Requests name the algorithm either by
+number (1, 2) or by short name (lr, nb); other estimators don't answer requests.
 """
 
 from __future__ import annotations
@@ -11,8 +12,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.base import Estimator
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.classification import (
+    LinearSVC,
+    LogisticRegression,
+    MultilayerPerceptronClassifier,
+    NaiveBayes,
+)
+from pyspark.ml.feature import UnivariateFeatureSelector, VectorAssembler, VectorSlicer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsort.functions.vectors import sparse_parts
@@ -20,12 +27,17 @@ from shelfsort.schema import LOGISTIC_REGRESSION, NAIVE_BAYES
 
 _REGISTRY: dict[str, tuple[str, Callable[[], Estimator]]] = {}
 _ALIASES: dict[str, str] = {}
+_ANSWERING: set[str] = set()
 
 
-def register_estimator(name: str, display_name: str, factory: Callable[[], Estimator], aliases=()) -> None:
+def register_estimator(
+    name: str, display_name: str, factory: Callable[[], Estimator], aliases=(), answers_requests: bool = False
+) -> None:
     """Register ``factory`` under ``name`` (and optional aliases)."""
     key = name.strip().lower()
     _REGISTRY[key] = (display_name, factory)
+    if answers_requests:
+        _ANSWERING.add(key)
     for alias in (key, *aliases):
         _ALIASES[str(alias).strip().lower()] = key
 
@@ -52,7 +64,7 @@ def names() -> list[str]:
 
 def route_aliases() -> dict[str, str]:
     """Alias to registry key, for routing requests inside Spark."""
-    return dict(_ALIASES)
+    return {alias: key for alias, key in _ALIASES.items() if key in _ANSWERING}
 
 
 #: The project's logistic regression: L2 penalty 0.3 on standardised features.
@@ -62,6 +74,17 @@ LR_PARAMS = dict(
 )
 
 
+def used_slots(dataset: DataFrame) -> VectorSlicer:
+    """Takes the vector slots that ``dataset`` uses from ``features`` to ``used_features``."""
+    slots = dataset.select(F.explode(sparse_parts(F.col("features"))["indices"]).alias("slot")).distinct()
+    return VectorSlicer(inputCol="features", outputCol="used_features", indices=sorted(r.slot for r in slots.collect()))
+
+
+def held_out_fifth() -> Column:
+    """Whether a row is among the fifth that a hash of its features sets aside."""
+    return F.pmod(F.xxhash64(F.unwrap_udt(F.col("features"))), F.lit(5)) == 0
+
+
 class UsedSlotsLogisticRegression(Estimator):
     """Logistic regression fitted on the vector slots that training rows use.
 
@@ -77,9 +100,7 @@ class UsedSlotsLogisticRegression(Estimator):
         self.lr_params = LR_PARAMS | params
 
     def _fit(self, dataset):
-        slots = dataset.select(F.explode(sparse_parts(F.col("features"))["indices"]).alias("slot")).distinct()
-        used = sorted(r.slot for r in slots.collect())
-        slicer = VectorSlicer(inputCol="features", outputCol="used_features", indices=used)
+        slicer = used_slots(dataset)
         lr = LogisticRegression(featuresCol="used_features", **self.lr_params)
         model = lr.fit(slicer.transform(dataset))
         return PipelineModel(stages=[slicer, model])
@@ -98,8 +119,7 @@ class EarlyStoppedLogisticRegression(Estimator):
         self.limits = limits
 
     def _fit(self, dataset):
-        held_out = F.pmod(F.xxhash64(F.unwrap_udt(F.col("features"))), F.lit(5)) == 0
-        train, rest = dataset.filter(~held_out), dataset.filter(held_out)
+        train, rest = dataset.filter(~held_out_fifth()), dataset.filter(held_out_fifth())
 
         def right(limit: int) -> int:
             model = LogisticRegression(**LR_PARAMS | {"maxIter": limit}).fit(train)
@@ -108,6 +128,63 @@ class EarlyStoppedLogisticRegression(Estimator):
         return LogisticRegression(**LR_PARAMS | {"maxIter": max(self.limits, key=right)}).fit(dataset)
 
 
+class CalibratedSupportVectors(Estimator):
+    """Linear support vector machines, one per class against the rest, with probabilities.
+
+    The machines learn from four fifths of the training rows.  A logistic regression
+    on their margins over the other rows turns margins into probabilities that match
+    how often the answers are right.
+    """
+
+    def __init__(self, max_iter: int = 30, penalty: float = 1e-3):
+        super().__init__()
+        self.max_iter, self.penalty = max_iter, penalty
+
+    def _fit(self, dataset):
+        classes = _classes(dataset)
+        slicer = used_slots(dataset)
+        rows = slicer.transform(dataset)
+        machines = []
+        for k in range(classes):
+            machine = LinearSVC(
+                featuresCol="used_features", labelCol="is_class", predictionCol=f"is_class_{k}", rawPredictionCol=f"margin_{k}",
+                maxIter=self.max_iter, regParam=self.penalty,
+            )
+            is_class = (F.col("label") == k).cast("double")
+            machines.append(machine.fit(rows.filter(~held_out_fifth()).withColumn("is_class", is_class)))
+        machines.append(VectorAssembler(inputCols=[f"margin_{k}" for k in range(classes)], outputCol="margins"))
+        margins = PipelineModel(stages=[slicer, *machines])
+        # The number of classes is stated, as the rows held out may lack one.
+        known = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+        rest = margins.transform(dataset.filter(held_out_fifth())).withMetadata("label", known)
+        calibration = LogisticRegression(featuresCol="margins", family="multinomial", regParam=1e-3, maxIter=50)
+        return PipelineModel(stages=[*margins.stages, calibration.fit(rest)])
+
+
+class SelectedFeaturesNetwork(Estimator):
+    """A neural network with one hidden layer on the features that tell most about the class.
+
+    Features are chosen by a chi-square test of their counts; a network can't take
+    half a million inputs.
+    """
+
+    def __init__(self, features: int = 500, hidden: int = 32, max_iter: int = 80):
+        super().__init__()
+        self.features, self.hidden, self.max_iter = features, hidden, max_iter
+
+    def _fit(self, dataset):
+        selector = UnivariateFeatureSelector(featuresCol="features", outputCol="selected_features", selectionMode="numTopFeatures")
+        selector = selector.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(self.features)
+        chosen = selector.fit(dataset)
+        layers = [len(chosen.selectedFeatures), self.hidden, _classes(dataset)]
+        network = MultilayerPerceptronClassifier(featuresCol="selected_features", layers=layers, maxIter=self.max_iter, seed=7)
+        return PipelineModel(stages=[chosen, network.fit(chosen.transform(dataset))])
+
+
+def _classes(dataset: DataFrame) -> int:
+    return int(dataset.agg(F.max("label")).first()[0]) + 1
+
+
 def _logistic_regression() -> Estimator:
     return EarlyStoppedLogisticRegression()
 
@@ -116,5 +193,7 @@ def _naive_bayes() -> Estimator:
     return NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial")
 
 
-register_estimator("lr", LOGISTIC_REGRESSION, _logistic_regression, aliases=("1",))
-register_estimator("nb", NAIVE_BAYES, _naive_bayes, aliases=("2",))
+register_estimator("lr", LOGISTIC_REGRESSION, _logistic_regression, aliases=("1",), answers_requests=True)
+register_estimator("nb", NAIVE_BAYES, _naive_bayes, aliases=("2",), answers_requests=True)
+register_estimator("svm", "Support Vector Machine", CalibratedSupportVectors)
+register_estimator("mlp", "Neural Network", SelectedFeaturesNetwork)
