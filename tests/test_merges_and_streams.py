@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfsort.jobs import feed, requests, streams
 from shelfsort.operators.products import current_products
+from shelfsort.operators.requests import dedupe_requests
 from shelfsort.plans.current_table import CurrentProductsTable, load_files_in_order
 from shelfsort.plans.models import TrainedModels
 from shelfsort.schema import HOLDOUT_LINE_SCHEMA, REQUEST_SCHEMA
@@ -67,9 +68,62 @@ def test_stream_over_a_folder_table_resumes(spark, sf0001, tmp_path):
             _copy_file(part, tmp_path / "product_requests.parquet")
         stream = stream_table(spark, str(tmp_path), "product_requests", REQUEST_SCHEMA, max_files_per_trigger=1)
         streaming.dedupe_requests_stream(spark, stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
-    ids = [r[0] for r in spark.read.parquet(f"{tmp_path}/out").select("request_id").collect()]
-    want = requests.dedupe_requests(spark, sf0001).select("request_id").collect()
-    assert sorted(ids) == sorted(r[0] for r in want)
+    batch = requests.dedupe_requests(spark, sf0001).drop("receipts")
+    assert _same(streaming.read_first_receipts(spark, f"{tmp_path}/out"), batch)
+    written = spark.read.parquet(f"{tmp_path}/out").select("request_id", "received_at")
+    assert written.count() == written.distinct().count()  # a restart repeats nothing
+
+
+def _arrivals(spark, folder, batches, stream_job):
+    """Run ``stream_job`` anew after each of ``batches`` has arrived in ``folder``."""
+    for rows in batches:
+        rows.coalesce(1).write.mode("append").parquet(f"{folder}/product_requests.parquet")
+        stream_job(stream_table(spark, str(folder), "product_requests", REQUEST_SCHEMA))
+
+
+def _receipts(spark):
+    """Made up for the test: retries that carry other values than the first receipt."""
+    day = "2026-03-0{} 10:00:00.{}"
+    rows = [
+        (1, day.format(1, 5), day.format(2, 25), "lr", "ZELT ROT", None, "A"),
+        (1, day.format(1, 5), day.format(2, 3), "nb", "ZELT BLAU", "X", None),
+        (2, day.format(1, 1), day.format(1, 2), "3", None, None, None),
+        (2, day.format(1, 1), day.format(3, 1), "nb", "SPATEN", None, "B"),
+        (3, day.format(1, 1), day.format(1, 1), None, "", "", ""),
+        (3, day.format(1, 1), day.format(1, 1), None, "", "", ""),
+        (4, day.format(4, 1), day.format(4, 2), " NB ", "SPATEN", None, "B"),
+    ]
+    columns = "request_id long, sent_at string, received_at string, algorithm string, main_text string, add_text string, manufacturer string"
+    frame = spark.createDataFrame(rows, columns)
+    return frame.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("sent_at", "received_at")})
+
+
+def test_retries_may_arrive_before_the_first_receipt(spark, tmp_path):
+    rows = _receipts(spark)
+    late_first = [rows.orderBy(F.desc("received_at")).limit(3), rows.orderBy("received_at").limit(4)]
+    _arrivals(
+        spark, tmp_path, late_first,
+        lambda stream: streaming.dedupe_requests_stream(spark, stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint"),
+    )
+    want = dedupe_requests(rows).drop("receipts")
+    assert _same(streaming.read_first_receipts(spark, f"{tmp_path}/out"), want)
+
+
+def test_answers_follow_the_first_receipt_in_any_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streaming, "load_model", lambda path: None)
+    answer = {"predicted_group": F.col("main_text"), "probability": F.lit(0.5), "prediction": F.lit(0.0)}
+    monkeypatch.setattr(streaming, "score_rows", lambda model, rows, labels, keep: rows.withColumns(answer).select(*keep, *answer))
+    rows = _receipts(spark)
+    trained = TrainedModels("", spark.range(1), {"lr": "", "nb": ""}, {}, spark.range(1))
+    _arrivals(
+        spark, tmp_path, [rows.orderBy(F.desc("received_at")).limit(3), rows.orderBy("received_at").limit(4)],
+        lambda stream: streaming.score_requests_stream(spark, stream, trained, f"{tmp_path}/out", f"{tmp_path}/checkpoint"),
+    )
+    answers = {r["request_id"]: r for r in streaming.read_answers(spark, f"{tmp_path}/out").collect()}
+    assert {k: (r["algorithm_name"], r["predicted_group"]) for k, r in answers.items()} == {
+        1: ("Logistic Regression", "ZELT ROT"), 4: ("Naive Bayes", "SPATEN"),
+    }
+    assert {r["request_id"] for r in streaming.read_rejects(spark, f"{tmp_path}/out").collect()} == {2, 3}
 
 
 def test_held_out_files_may_arrive_in_any_order(spark, sf0001, tmp_path, monkeypatch):
