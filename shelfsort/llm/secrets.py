@@ -28,9 +28,11 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?)["']?\s*+(?:[:=]|is\s)\s*+["']?([^\s"'<>]{6,})""",
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?)["']?\s*+(?:[:=]|(is)\s)\s*+["']?([^\s"'<>]{6,})""",
     re.IGNORECASE | re.ASCII,
 )
+#: What sets a credential apart from a word of a sentence, punctuation at its end aside: a digit or symbol among its letters.
+_UNLIKE_A_WORD = re.compile(r"(?=[^a-z]*[a-z]).*[0-9#$%^&*+=@!?~|\\].*[^.,;:!?)]", re.IGNORECASE | re.DOTALL)
 #: One of these is in every text that a credential pattern can match.
 _HINTS = ("pass", "pwd", "secret", "token", "key", "credential")
 
@@ -103,10 +105,12 @@ def find_secrets(text: str) -> list[tuple[str, int, int, float | None]]:
                 starts.append(start)
                 ends.append(end)
         for m in _CONTEXT.finditer(text):
-            before = bisect_right(starts, m.start(1))
-            if not before or ends[before - 1] < m.end(1):
-                if (cost := guesses_log10(m[1])) >= HARD_TO_GUESS:
-                    found.append(("guess", *m.span(1), cost))
+            if m[1] and not _UNLIKE_A_WORD.match(m[2]):
+                continue  # "the password is incorrect" tells no password
+            before = bisect_right(starts, m.start(2))
+            if not before or ends[before - 1] < m.end(2):
+                if (cost := guesses_log10(m[2])) >= HARD_TO_GUESS:
+                    found.append(("guess", *m.span(2), cost))
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 

@@ -65,3 +65,16 @@ def test_odd_rows(odd_docs, no_docs):
 
 def test_long_repeat_is_cheap_to_guess_and_quick_to_judge():
     assert guesses_log10("a" * 200_000) < 8 < guesses_log10("ab9" * 3 + "t7#Kq!9z")
+
+
+def test_sentences_about_credentials_stay_whole():
+    for text in ("Your password is incorrect, please try again.", "The secret is patience.", "The token is necessary!", "The passcode is user-friendly."):
+        assert mask_secrets(text) == text
+    assert mask_secrets("The password is t7#Kq!9zLw.") == "The password is [secret]"
+
+
+def test_prose_of_the_corpus_is_not_masked(spark, data_root):
+    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
+    clean = docs.where("not text rlike '(?i)(passw|pwd|secret|token|key|credential)[^ ]* *[:=]'")
+    guessed = clean.select(secrets_column("text").alias("f")).where("exists(f, x -> x.kind = 'guess')")
+    assert clean.count() > 800 and guessed.count() == 0
