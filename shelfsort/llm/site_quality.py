@@ -4,8 +4,9 @@ A logistic classifier, fitted on a bounded sample of labelled documents, gives
 the evidence of each text.  Hierarchical empirical Bayes adds what is known of
 its site: mean evidence is summed by path and host, a host's mean is shrunk
 towards the mean of all documents and a path's towards its host's, the more the
-fewer documents it has.  How much, follows from how far sites differ beyond
-chance.  The site's log-odds, relative to all documents, are added to the text's.
+fewer documents it has.  How much, follows from how far sites differ beyond what the
+spread of documents within sites explains.  The site's log-odds, relative to all
+documents, are added to the text's; a text's own evidence is left out of its site's.
 """
 
 from __future__ import annotations
@@ -66,19 +67,23 @@ def _log_odds(p: Column) -> Column:
     return F.ln(p / (1 - p))
 
 
-def _strength(groups: DataFrame, prior: str) -> float:
-    """Documents that the prior mean is worth, by the method of moments."""
+def strength(groups: DataFrame, prior: str) -> float:
+    """Documents that the prior mean is worth, by the method of moments.
+
+    ``groups`` has ``n``, ``total`` and ``squares`` of the evidence of each group.  The
+    variance within groups, divided by that of the groups' true means, is the answer.
+    """
     row = groups.agg(
         F.sum("n").alias("n"),
         F.count("*").alias("groups"),
         F.sum(F.col("total") ** 2 / F.col("n") - 2 * F.col(prior) * F.col("total") + F.col(prior) ** 2 * F.col("n")).alias("between"),
-        F.sum(F.col("n") * F.col(prior) * (1 - F.col(prior))).alias("within"),
+        F.sum(F.col("squares") - F.col("total") ** 2 / F.col("n")).alias("within"),
     ).first()
-    if not row["n"] or not row["within"]:
+    if not row["n"] or row["n"] == row["groups"]:
         return 1.0
-    within = row["within"] / row["n"]
-    excess = row["between"] / row["n"] - within * row["groups"] / row["n"]
-    return float(min(1e6, max(1.0, within / max(excess, 1e-9) - 1)))
+    within = max(row["within"], 0.0) / (row["n"] - row["groups"])
+    means = (row["between"] - within * row["groups"]) / row["n"]
+    return float(min(1e6, max(1e-3, within / max(means, 1e-9))))
 
 
 def score_quality(
@@ -109,21 +114,27 @@ def score_quality(
     judged = materialize(judged, f"{folder}/evidence")
 
     paths = materialize(
-        judged.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("evidence").alias("total")), f"{folder}/paths"
+        judged.groupBy("host", "path").agg(
+            F.count("*").alias("n"), F.sum("evidence").alias("total"), F.sum(F.col("evidence") ** 2).alias("squares")
+        ),
+        f"{folder}/paths",
     )
     overall = paths.agg(F.sum("total") / F.sum("n")).first()[0] or 0.5
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).withColumn("prior", F.lit(overall))
-    weight = _strength(hosts, "prior")
+    hosts = paths.groupBy("host").agg(*(F.sum(c).alias(c) for c in ("n", "total", "squares"))).withColumn("prior", F.lit(overall))
+    weight = strength(hosts, "prior")
     hosts = hosts.select("host", ((F.col("total") + weight * overall) / (F.col("n") + weight)).alias("host_quality"))
     paths = paths.join(hosts, "host")
-    weight = _strength(paths, "host_quality")
+    weight = strength(paths, "host_quality")
     sites = paths.select(
         "host",
         "path",
         "host_quality",
+        "n",
+        "total",
         ((F.col("total") + weight * F.col("host_quality")) / (F.col("n") + weight)).alias("path_quality"),
     )
-    odds = _log_odds(F.col("evidence")) + _log_odds(F.col("path_quality")) - _log_odds(F.lit(overall))
+    others = (F.col("total") - F.col("evidence") + weight * F.col("host_quality")) / (F.col("n") - 1 + weight)
+    odds = _log_odds(F.col("evidence")) + _log_odds(others) - _log_odds(F.lit(overall))
     return (
         judged.join(sites, ["host", "path"])
         .withColumn("quality", 1 / (1 + F.exp(-odds)))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
 from pyspark.sql import Window, functions as F
 
-from shelfsort.llm.site_quality import fit_quality, score_quality
+from shelfsort.llm.site_quality import fit_quality, score_quality, strength
 
 
 def test_held_out_labels_and_shrinkage(spark, data_root):
@@ -30,3 +32,17 @@ def test_odd_rows(spark, odd_docs, no_docs):
     scored = score_quality(odd_docs, model, host=F.col("source"), path=F.col("lang"))
     assert scored.where("quality between 0 and 1").count() == 11
     assert score_quality(no_docs, model, host=F.col("source"), path=F.col("lang")).count() == 0
+
+
+def test_shrunken_means_are_nearer_the_truth(spark):
+    random = np.random.default_rng(3)
+    truth = np.where(np.arange(2000) % 2, 0.3, 0.7)
+    evidence = truth[:, None] + random.uniform(-0.2, 0.2, (2000, 4))
+    rows = [(4, float(e.sum()), float((e**2).sum()), 0.5) for e in evidence]
+    weight = strength(spark.createDataFrame(rows, "n long, total double, squares double, prior double"), "prior")
+
+    raw, within = evidence.mean(axis=1), evidence.var(axis=1, ddof=1).mean()
+    assert weight == pytest.approx(within / (((raw - 0.5) ** 2).mean() - within / 4))
+    shrunk = (evidence.sum(axis=1) + weight * 0.5) / (4 + weight)
+    error = [((means - truth) ** 2).mean() for means in (shrunk, raw, np.full(2000, 0.5))]
+    assert error[0] < min(error[1:])
