@@ -116,6 +116,11 @@ class Windows:
         self.item = np.repeat(np.arange(len(items)), n)
         self.start = np.arange(len(self.item)) - np.repeat(np.cumsum(n) - n - first, n)
         self.length = np.minimum(size, WINDOW)[self.item]
+        # An item that repeats itself has each different window once, or every place would meet all of its repeats.
+        whole = {int(s): words.shingles(int(s)) for s in np.unique(self.length)}
+        content = np.array([whole[n][at] for n, at in zip(self.length.tolist(), self.start.tolist())], np.uint64)
+        first = np.sort(np.unique(np.stack([self.item.astype(np.uint64), content]), axis=1, return_index=True)[1])
+        self.item, self.start, self.length = self.item[first], self.start[first], self.length[first]
         self.shingle = np.minimum(self.length, SHINGLE)
         self.hashes = {int(s): words.shingles(int(s)) for s in np.unique(self.shingle)}
 

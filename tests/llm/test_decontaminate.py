@@ -59,3 +59,11 @@ def test_odd_rows(spark, odd_docs, no_docs):
     found = find_passages(odd_docs, one, output="n").where(is_contaminated(F.col("n")))
     assert sorted(r["doc_id"] for r in found.collect()) == [1, 1, 2]
     assert find_passages(no_docs, one).count() == 0
+
+
+def test_repeated_words_take_linear_time(spark):
+    repeated = "again " * 20_000
+    items = spark.createDataFrame([(1, repeated)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, repeated), (2, "again " * 12)], "doc_id long, text string")
+    found = find_passages(docs, items).orderBy("doc_id").select(words_hit(F.col("contamination.passages"))).collect()
+    assert [r[0] for r in found] == [20_000, 0]
