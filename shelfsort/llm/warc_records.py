@@ -19,9 +19,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 #: Namespace of the record ids, which follow from the response's id and digest.
 NAMESPACE = UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
 
-_TAG = re.compile(r"<(?:(!--)|(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^<>]*)>|[!?][^<>]*>)")
+# A quoted value may hold any character, also those that would end the tag.
+_TAG = re.compile(
+    r"""<(?:(!--)|(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|["'])*+)>|[!?][^<>]*+>)"""
+)
 _HIDDEN = re.compile(r"</(script|style|template|textarea|noscript)\b", re.IGNORECASE)
-_ATTRIBUTE = re.compile(r"""\b(href|lang)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?+""")
 _INLINE = {"a", "abbr", "b", "code", "em", "font", "i", "mark", "q", "s", "small", "span", "strong", "sub", "sup", "u"}
 _BLANKS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n[\s]*")
@@ -51,7 +54,9 @@ def read_html(html: str) -> tuple[str, str, str, list[str]]:
                 closings.pop()
             at = closings[-1][0] if closings else len(html)
         elif name in ("a", "html") and not tag[2]:
-            found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(tag[4])}
+            found = {}
+            for m in _ATTRIBUTE.finditer(tag[4]):
+                found.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
             if name == "html":
                 lang = lang or found.get("lang", "")
             elif found.get("href"):

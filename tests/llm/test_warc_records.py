@@ -54,3 +54,10 @@ def test_round_trip(spark, tmp_path):
 
 def test_no_pages(spark):
     assert derive_records(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_quoted_values_and_whole_attribute_names():
+    assert read_html('<a title="a > b" href="/x">go</a>') == ("go", "", "", ["/x"])
+    assert read_html('<a data-href="/no" HREF=/yes>go</a><a title="href=/no">on</a>') == ("goon", "", "", ["/yes"])
+    assert read_html("<p title=it's>text</p><a href=\"/open>x</a>")[0] == "text\nx"
+    assert read_html("<" + "a" * 1_000_000)[0] == "<" + "a" * 1_000_000
