@@ -9,7 +9,11 @@ token budget allows once each is padded to the boundary.
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shelfsort.workspace import materialize, new_run_dir
@@ -23,6 +27,24 @@ def count_tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")), F.lit(0)).cast("long")
 
 
+_TOKEN = regex.compile(r"[\p{L}\p{N}]+|[^ \t\n\x0b\f\r\p{L}\p{N}]")
+
+
+def cut_text(text: str, n: int, most: int) -> list[str]:
+    """``text`` of ``n`` tokens in pieces of ``most``, blanks included: joined, they give the text again."""
+    if n <= most:
+        return [text]
+    cuts = [0, *(token.start() for token in islice(_TOKEN.finditer(text), most, n, most)), len(text)]
+    return [text[start:end] for start, end in zip(cuts, cuts[1:])]
+
+
+def _pieces(text: str, n: Column, most: int) -> Column:
+    def cut(texts: pa.Array, counts: pa.Array) -> pa.Array:
+        return pa.array([cut_text(t.as_py() or "", c.as_py(), most) for t, c in zip(texts, counts)], pa.list_(pa.string()))
+
+    return F.arrow_udf(cut, "array<string>")(F.col(text), n)
+
+
 def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """Upper lengths of at most ``buckets`` buckets with the least total padding.
 
@@ -58,26 +80,38 @@ def pack_by_length(
     max_tokens: int = 2048,
     buckets: int = 8,
     batch_tokens: int = 65_536,
+    with_text: bool = False,
 ) -> DataFrame:
     """One row for each sequence: ``(id, piece, start, n_tokens, bucket, batch)``.
 
     ``tokens`` is a column of token counts; without it words and punctuation are
     counted.  ``start`` is the sequence's first token in its text and ``bucket``
     the length it is padded to.  Batches are numbered from 0 in each bucket, and
-    all but the last are full.  Null and empty texts are sequences of no tokens.
-    Repeated rows are packed each; other columns are ignored.
+    all but the last are full.  Null and empty texts are sequences of no tokens, as
+    are rows with a null count.  Repeated rows are packed each; other columns are ignored.
+
+    ``with_text`` adds each sequence's ``text``.  It needs texts counted here, not ``tokens``.
     """
+    if with_text and tokens is not None:
+        raise ValueError("texts are cut by the tokens counted here")
     folder = new_run_dir(docs.sparkSession, "packing")
     counted = docs.select(
-        F.col(id_column).alias("id"), (count_tokens(F.col(text_column)) if tokens is None else tokens).alias("n")
+        F.col(id_column).alias("id"),
+        F.coalesce(count_tokens(F.col(text_column)) if tokens is None else tokens, F.lit(0)).cast("long").alias("n"),
+        *([F.col(text_column).alias("whole")] if with_text else []),
     )
+    own_text = []
+    if with_text:
+        counted = counted.withColumn("texts", _pieces("whole", F.col("n"), max_tokens)).drop("whole")
+        own_text = [F.coalesce(F.get("texts", F.col("piece").cast("int")), F.lit("")).alias("text")]
     last = F.greatest(F.lit(0), F.ceil(F.col("n") / max_tokens) - 1)
     sequences = materialize(
-        counted.select("id", "n", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("piece")).select(
+        counted.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("piece")).select(
             "id",
             "piece",
             (F.col("piece") * max_tokens).alias("start"),
             F.least(F.lit(max_tokens), F.col("n") - F.col("piece") * max_tokens).alias("n_tokens"),
+            *own_text,
         ),
         f"{folder}/sequences",
     )
@@ -107,5 +141,6 @@ def pack_by_length(
             "n_tokens",
             F.element_at(F.lit(bounds), F.col("k")).alias("bucket"),
             F.floor((F.col("offset") + F.col("number")) / F.element_at(F.lit(rooms), F.col("k"))).alias("batch"),
+            *(["text"] if with_text else []),
         )
     )

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shelfsort.llm import length_buckets
-from shelfsort.llm.length_buckets import best_boundaries, pack_by_length
+from shelfsort.llm.length_buckets import _TOKEN, best_boundaries, pack_by_length
 
 
 def padding(lengths, counts, bounds) -> int:
@@ -43,3 +43,18 @@ def test_odd_rows(odd_docs, no_docs):
     assert len(rows[rows["piece"] == 0]) == 11
     assert rows[rows["doc_id"].isin([3, 4, 5])]["n_tokens"].sum() == 0
     assert pack_by_length(no_docs).count() == 0
+
+
+def test_sequences_carry_the_text_whole(spark, odd_docs):
+    rows = pack_by_length(odd_docs, max_tokens=16, with_text=True).toPandas()
+    texts = {}
+    for (_, doc), own in rows.drop_duplicates(["doc_id", "piece"]).assign(key=lambda r: r["doc_id"].fillna(-1)).groupby(["key", "key"]):
+        texts[doc] = "".join(own.sort_values("piece")["text"])
+    assert texts == {-1 if r["doc_id"] is None else r["doc_id"]: r["text"] or "" for r in odd_docs.collect()}
+    assert all(len(_TOKEN.findall(text)) == n for text, n in zip(rows["text"], rows["n_tokens"]))
+
+
+def test_null_counts_are_no_tokens(spark):
+    docs = spark.createDataFrame([(1, None), (2, 5)], "doc_id long, tokens long")
+    rows = pack_by_length(docs.withColumn("text", F.lit("")), tokens=F.col("tokens")).orderBy("doc_id").collect()
+    assert [r["n_tokens"] for r in rows] == [0, 5]
