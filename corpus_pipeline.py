@@ -39,8 +39,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the texts into sequences and batch them by length."""
-    return length_buckets.pack_by_length(docs)
+    """Cut the texts into sequences and batch them by length; each sequence comes with its text."""
+    return length_buckets.pack_by_length(docs, with_text=True)
 
 
 STAGES = [
