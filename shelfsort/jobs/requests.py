@@ -36,11 +36,16 @@ def unseen_manufacturers_in_requests(spark: SparkSession, base_dir: str) -> Data
     return req.unseen_manufacturers(deduped, data.manufacturers)
 
 
-def out_of_vocabulary_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    data = ProductData.load(spark, base_dir)
+def request_terms(spark: SparkSession, base_dir: str, stop_words: list[str]) -> DataFrame:
+    """Every request once, prepared and split into terms as products are, its id as ``id``."""
     deduped = req.dedupe_requests(load_table(spark, base_dir, "product_requests"))
     prepared = fill_defaults(deduped.withColumnRenamed("request_id", "id").withColumn("product_group", F.lit(None).cast("string")))
-    with_terms = add_terms(prepared, data.words).withColumnRenamed("id", "request_id")
+    return add_terms(prepared, stop_words)
+
+
+def out_of_vocabulary_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    data = ProductData.load(spark, base_dir)
+    with_terms = request_terms(spark, base_dir, data.words).withColumnRenamed("id", "request_id")
     vocabulary = data.idf().persist()
     return req.out_of_vocabulary(with_terms, vocabulary)
 

@@ -132,12 +132,15 @@ class TermNaiveBayes:
         return prior_rows.unionByName(feature_rows)
 
     def score(self, features: DataFrame, keep: tuple[str, ...] = ("product_group",)) -> DataFrame:
-        """``(id, *keep, prediction, predicted_group, probability)`` per scored row.
+        """``(id, *keep, prediction, predicted_group, probability)`` per scored row."""
+        return self.raw_scores(features, keep).select("id", *keep, *decide(self.classes))
+
+    def raw_scores(self, features: DataFrame, keep: tuple[str, ...] = ("product_group",)) -> DataFrame:
+        """``(id, *keep, raw_0 .. raw_K-1)``: the log-probability of each class, up to a constant.
 
         Every row to score must have at least one feature row (each product
         has a manufacturer feature); features outside the vocabulary add 0.
         """
-        keep = tuple(keep)
         joined = lookup_join(
             features, self.log_probs, FEATURE_KEY, "left", table_rows=self.table_rows or self.vocabulary_size
         )
@@ -149,12 +152,10 @@ class TermNaiveBayes:
             ],
         )
         raws = [F.lit(p) + F.col(f"s_{c.label}") for c, p in zip(self.classes, self.priors)]
-        return sums.select("id", *keep, *[r.alias(f"raw_{c.label}") for r, c in zip(raws, self.classes)]).select(
-            "id", *keep, *_decide(self.classes)
-        )
+        return sums.select("id", *keep, *[r.alias(f"raw_{c.label}") for r, c in zip(raws, self.classes)])
 
 
-def _decide(classes: list[ClassInfo]) -> list[Column]:
+def decide(classes: list[ClassInfo]) -> list[Column]:
     raw = [F.col(f"raw_{c.label}") for c in classes]
     best = F.greatest(*raw) if len(raw) > 1 else raw[0]
     label = None

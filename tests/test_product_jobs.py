@@ -5,12 +5,13 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from datetime import datetime
+from hashlib import md5
 from math import log
 from types import SimpleNamespace
 
 import pytest
 
-from shelfsort.jobs import bayes, feed, requests, text
+from shelfsort.jobs import bayes, feed, requests, review, text
 from shelfsort.schema import FEED_SCHEMA, PRODUCT_COLUMNS
 
 T0, T1 = datetime(2026, 1, 1), datetime(2026, 1, 2)
@@ -154,3 +155,62 @@ def test_published_views_count_predictions(spark, shop):
     predicted = Counter(r["predicted_group"] for r in bayes.nb_predict(spark, shop.folder).collect())
     assert {r["product_group"]: r["outcomes_predicted"] for r in rows} == {p.group: predicted[p.group] for p in shop.train}
     assert spark.table("outcomes").count() == predicted.total()
+
+
+def _plain_scores(rows: list[dict], features: Counter) -> dict[str, float]:
+    """Log-probability of each group for ``features``, learned from ``rows``, terms and manufacturers alike."""
+    sums, n = defaultdict(Counter), Counter()
+    for row in rows:
+        n[row["product_group"]] += 1
+        sums[row["product_group"]].update(_features(row))
+    vocabulary = set().union(*sums.values())
+    return {
+        group: log(n[group] + 1) - log(len(rows) + len(n))
+        + sum(x * (log(sums[group][f] + 1) - log(sums[group].total() + len(vocabulary))) for f, x in features.items() if f in vocabulary)
+        for group in n
+    }
+
+
+def _features(row: dict) -> Counter:
+    found = Counter(("main", t) for t in terms(row["main_text"]))
+    found.update(("add", t) for t in terms(row["add_text"]))
+    found["manufacturer", row["manufacturer"]] += 1
+    return found
+
+
+def test_mislabelled_products_are_judged_by_the_other_folds(spark, shop):
+    rows = [r.asDict() for r in feed.fill_defaults(spark, shop.folder).collect() if r["product_group"]]
+    want = {}
+    for row in rows:
+        fold = int(md5(str(row["id"]).encode()).hexdigest()[:8], 16) // 10 % 5
+        others = [r for r in rows if int(md5(str(r["id"]).encode()).hexdigest()[:8], 16) // 10 % 5 != fold]
+        scores = _plain_scores(others, _features(row))
+        best = max(scores, key=scores.get)
+        if best != row["product_group"]:
+            want[row["id"]] = (row["product_group"], best, pytest.approx(scores[best] - scores[row["product_group"]]))
+    found = {r["id"]: tuple(r)[1:] for r in review.find_mislabelled_products(spark, shop.folder).collect()}
+    assert found == want and want
+
+
+def test_reasons_add_up_to_the_distance_between_groups(spark, shop):
+    train = [r.asDict() for r in feed.split_train_test(spark, shop.folder).collect() if r["split"] == "train"]
+    products = {r["id"]: r.asDict() for r in feed.fill_defaults(spark, shop.folder).collect()}
+    rows = [products[r["id"]] for r in train]
+    reasons = review.explain_request_answers(spark, shop.folder).collect()
+    request = {"main_text": "tent submarine submarine the", "add_text": "", "manufacturer": "M1"}
+    scores = _plain_scores(rows, _features(request))
+    first, second = sorted(scores, key=scores.get)[::-1][:2]
+    own = [r for r in reasons if r["request_id"] == 1]
+    assert {(r["field"], r["value"], r["occurrences"]) for r in own} == {("main", "tent", 1), ("manufacturer", "M1", 1)}
+    assert {(r["predicted_group"], r["runner_up"]) for r in own} == {(first, second)}
+    n = Counter(r["product_group"] for r in rows)
+    priors = log(n[first] + 1) - log(n[second] + 1)
+    assert sum(r["weight"] for r in own) + priors == pytest.approx(scores[first] - scores[second])
+
+
+def test_calibration_is_the_nearest_rising_function(spark):
+    answers = [(0.5, 1.0), (0.6, 0.0), (0.6, 1.0), (0.8, 0.0), (0.9, 1.0), (0.9, 1.0)]
+    model = review.fit_calibration(spark.createDataFrame(answers, "score double, right double"))
+    scores = spark.createDataFrame([(0.1,), (0.5,), (0.8,), (0.85,), (1.0,)], "score double")
+    # The first four answers violate the order and share their mean; between known scores the line is straight.
+    assert [r["calibrated"] for r in model.transform(scores).orderBy("score").collect()] == pytest.approx([0.5, 0.5, 0.5, 0.75, 1.0])
