@@ -20,8 +20,10 @@ def workspace_root(spark: SparkSession) -> str:
     executors share as well.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
+    root, current = spark.conf.get("spark.checkpoint.dir", None), sc.getCheckpointDir() or ""
+    if not root and current and not current.rpartition("/")[0].endswith("/_work"):
+        root = current
+    if not root:  # also if set below by an earlier call: Spark then names a random folder inside
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
