@@ -15,6 +15,7 @@ task, which returns no more rows than an anchor can use.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pandas as pd
@@ -70,12 +71,20 @@ class Coded:
     """Vectors with their codes, as arrays."""
 
     def __init__(self, rows: pd.DataFrame):
+        self.ids = rows["id"].to_numpy()
         self.vectors = np.stack(rows["vector"].to_numpy())
         self.alignments = np.stack(rows["alignments"].to_numpy())
         self.codes = np.stack([np.frombuffer(c, np.uint64) for c in rows["codes"]]).reshape(len(rows), CODES, -1)
         self.rest = rows["rest"].to_numpy()
         self.length = np.linalg.norm(self.vectors.astype(np.float64), axis=1)
 
+    def where(self, chosen: np.ndarray) -> Coded:
+        """The ``chosen`` vectors only."""
+        part = copy(self)
+        for name, values in vars(self).items():
+            setattr(part, name, values[chosen])
+        return part
+
     def intervals(self, some: slice, other: Coded) -> tuple[np.ndarray, np.ndarray]:
         """Estimated inner products of ``some`` vectors with all ``other`` ones, and how far off they may be."""
         bits = 64 * self.codes.shape[2]
@@ -89,7 +98,7 @@ class Coded:
         return estimate, rest * other.length + (own + rest) * other.rest + 1e-9 * own * other.length + 1
 
 
-def _best(vector, rows: Coded, ids, allowed, estimate, error, least, most, count) -> tuple[np.ndarray, np.ndarray]:
+def _best(vector, rows: Coded, allowed, estimate, error, least, most, count) -> tuple[np.ndarray, np.ndarray]:
     """Places and scores of the first ``count`` allowed rows that score from ``least`` to ``most``."""
     at = np.flatnonzero(allowed & (estimate + error >= least) & (estimate - error <= most))
     if len(at) > 4 * count:
@@ -103,7 +112,7 @@ def _best(vector, rows: Coded, ids, allowed, estimate, error, least, most, count
     scores = rows.vectors[at] @ vector
     fits = (scores >= least) & (scores <= most)
     at, scores = at[fits], scores[fits]
-    order = np.lexsort((ids[at], -scores))[:count]
+    order = np.lexsort((rows.ids[at], -scores))[:count]
     return at[order], scores[order]
 
 
@@ -111,19 +120,17 @@ def _meet(same_label: bool, count: int):
     def meet(searches: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(searches) and len(part):
-            anchors = searches.drop_duplicates("id", ignore_index=True)
             ranges = dict(iter(searches.groupby("id")[["search", "least", "most"]]))
-            coded, rows = Coded(anchors), Coded(part)
-            ids, labels = part["id"].to_numpy(), part["label"].to_numpy()
-            for start in range(0, len(anchors), TOGETHER):
-                estimates, errors = coded.intervals(slice(start, start + TOGETHER), rows)
-                for k, (estimate, error) in enumerate(zip(estimates, errors), start):
-                    own = anchors["id"].iloc[k]
-                    allowed = (labels == anchors["label"].iloc[k]) == same_label
-                    allowed &= ids != own
-                    for search, least, most in ranges[own].to_numpy():
-                        at, scores = _best(coded.vectors[k], rows, ids, allowed, estimate, error, least, most, count)
-                        found.append(pd.DataFrame({"anchor_id": own, "search": search, "id": ids[at], "score": scores}))
+            every, labels = Coded(part), part["label"].to_numpy()
+            for label, anchors in searches.drop_duplicates("id").groupby("label"):
+                coded, rows = Coded(anchors), every.where((labels == label) == same_label)
+                for start in range(0, len(anchors), TOGETHER):
+                    estimates, errors = coded.intervals(slice(start, start + TOGETHER), rows)
+                    for k, (estimate, error) in enumerate(zip(estimates, errors), start):
+                        own = coded.ids[k]
+                        for search, least, most in ranges[own].to_numpy():
+                            at, scores = _best(coded.vectors[k], rows, rows.ids != own, estimate, error, least, most, count)
+                            found.append(pd.DataFrame({"anchor_id": own, "search": search, "id": rows.ids[at], "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"anchor_id": [], "search": [], "id": [], "score": []}, dtype="int64")
 
     return meet

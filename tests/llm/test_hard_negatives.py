@@ -43,7 +43,7 @@ def test_scores_lie_in_their_intervals():
     import pandas as pd
 
     vectors = np.random.default_rng(0).integers(-500, 500, (200, 48))
-    frame = pd.DataFrame({"vector": list(vectors)})
+    frame = pd.DataFrame({"id": range(200), "vector": list(vectors)})
     coded = hard_negatives.Coded(next(hard_negatives._encode_rows(iter([frame]))))
     estimate, error = coded.intervals(slice(0, 200), coded)
     scores = vectors @ vectors.T
