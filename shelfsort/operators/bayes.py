@@ -109,6 +109,13 @@ class TermNaiveBayes:
     # Rows of ``log_probs`` (features present in training), when that differs
     # from the vocabulary size.
     table_rows: int | None = None
+    # Cached sums behind ``log_probs`` of a model that was just fitted.
+    sums: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached sums once the model has been saved or used."""
+        if self.sums is not None:
+            self.sums.unpersist()
 
     def _absent(self, i: int) -> float:
         return 0.0 if self.absent is None else self.absent[i]
@@ -211,7 +218,7 @@ def fit_term_naive_bayes(
         absent = [math.log(smoothing) - math.log((totals[f"t_{c.label}"] or 0.0) + v * smoothing) for c in classes]
     return TermNaiveBayes(
         log_probs=log_probs, classes=classes, priors=priors, vocabulary_size=v, absent=absent,
-        table_rows=int(totals["v"]),
+        table_rows=int(totals["v"]), sums=sums,
     )
 
 
