@@ -8,7 +8,7 @@ number (1, 2) or by short name (lr, nb); other estimators don't answer requests.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.base import Estimator
@@ -106,26 +106,17 @@ class UsedSlotsLogisticRegression(Estimator):
         return PipelineModel(stages=[slicer, model])
 
 
-class EarlyStoppedLogisticRegression(Estimator):
-    """Logistic regression with its number of iterations chosen on training rows.
+class BalancedLogisticRegression(LogisticRegression):
+    """Logistic regression in which every class weighs the same, however few rows it has.
 
-    Frequent groups win more rows the longer the penalised fit runs.  Each limit
-    is tried on four fifths of the training rows and judged on the rest, dealt by
-    a hash of the features; the best is then fitted on all of them.
+    Under a strong penalty the frequent classes would otherwise take rows from the rare ones.
     """
 
-    def __init__(self, limits: Sequence[int] = (5, 10)):
-        super().__init__()
-        self.limits = limits
-
     def _fit(self, dataset):
-        train, rest = dataset.filter(~held_out_fifth()), dataset.filter(held_out_fifth())
-
-        def right(limit: int) -> int:
-            model = LogisticRegression(**LR_PARAMS | {"maxIter": limit}).fit(train)
-            return model.transform(rest).filter("prediction = label").count()
-
-        return LogisticRegression(**LR_PARAMS | {"maxIter": max(self.limits, key=right)}).fit(dataset)
+        counts = {r["label"]: r["count"] for r in dataset.groupBy("label").count().collect()}
+        share = sum(counts.values()) / max(len(counts), 1)
+        weights = F.create_map(*(F.lit(x) for label, n in counts.items() for x in (label, share / n)))
+        return super()._fit(dataset.withColumn(self.getWeightCol(), F.element_at(weights, F.col("label"))))
 
 
 class CalibratedSupportVectors(Estimator):
@@ -186,7 +177,7 @@ def _classes(dataset: DataFrame) -> int:
 
 
 def _logistic_regression() -> Estimator:
-    return EarlyStoppedLogisticRegression()
+    return BalancedLogisticRegression(weightCol="class_weight", **LR_PARAMS)
 
 
 def _naive_bayes() -> Estimator:

@@ -21,6 +21,11 @@ def test_accuracy_of_both_models(trained):
     assert metrics["Naive Bayes", "accuracy"] >= 0.85
 
 
+def test_logistic_regression_recognises_small_groups(spark, sf001, trained):
+    groups = [r for r in training.model_agreement(spark, sf001).collect() if r["test_rows"] >= 100]
+    assert groups and min(r["lr_right"] / r["test_rows"] for r in groups) >= 0.85
+
+
 def test_features_carry_no_slot_names(spark, trained):
     features = spark.read.parquet(f"{trained.run_dir}/features").schema["features"]
     assert not features.metadata
