@@ -6,6 +6,9 @@ the bottom layer links every vector with diverse neighbours.  Every vector then
 searches every shard of its label.  A search keeps a beam of the best vectors
 seen; beams are widened while they hold nothing but matches, and while a sample
 compared with a full scan of the shard shows that near vectors were missed.
+Two shards search each other in one task, so a pair counts for both of its
+vectors, whichever of them finds the other.  Found pairs are kept as bits: a
+family of near copies that fills both shards takes 50 MB.
 
 Equal vectors count as one with a multiplicity, so copies never crowd a graph.
 """
@@ -131,8 +134,8 @@ class Graph:
         order = np.argsort(-near, axis=1)
         return np.take_along_axis(ids, order, 1), np.take_along_axis(near, order, 1)
 
-    def matches(self, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of query and vector whose cosine, in double precision, is at least ``least``."""
+    def matches(self, queries: np.ndarray, least: float) -> np.ndarray:
+        """Which vectors each query has a cosine of at least ``least`` with, in double precision: a row of packed bits each."""
         size = len(self.exact)
         audited = queries[np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))]
         near = audited @ self.exact.T
@@ -142,22 +145,22 @@ class Graph:
         true = (near >= floor[:, None]).sum(axis=1)
         beam = min(BEAM, size)
         while beam < size:
-            row, _ = self._range(audited, floor, beam)
-            if (np.bincount(row, minlength=len(audited)) / true).mean() >= MIN_RECALL:
+            found = np.unpackbits(self._range(audited, floor, beam), axis=1).sum(axis=1)
+            if (found / true).mean() >= MIN_RECALL:
                 break
             # A beam reads the neighbours of all that it holds: from some width on, a full scan reads no more.
             beam = 2 * beam if 4 * beam * NEIGHBOURS < size else size
         return self._range(queries, np.full(len(queries), least), beam)
 
-    def _range(self, queries, least, beam) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of query and vector whose cosine is at least the query's ``least``."""
-        pairs = [(np.zeros(0, int), np.zeros(0, int))]
+    def _range(self, queries, least, beam) -> np.ndarray:
+        """Like ``matches``, with a ``least`` cosine for each query and a first width of the beam."""
+        bits = [np.zeros((0, -(-len(self.exact) // 8)), np.uint8)]
         for start in range(0, len(queries), TOGETHER):
             rows, width = np.arange(start, min(start + TOGETHER, len(queries))), beam
+            found = np.zeros((len(rows), len(self.exact)), bool)
             while len(rows):
                 if width > 4 * beam or width >= len(self.exact):  # very many matches: scan the shard
-                    row, node = np.nonzero(queries[rows] @ self.exact.T >= least[rows, None])
-                    pairs.append((rows[row], node))
+                    found[rows - start] = queries[rows] @ self.exact.T >= least[rows, None]
                     break
                 ids, near = self._search(queries[rows].astype(np.float32), width)
                 nearly = least[rows, None] - 1e-4
@@ -165,9 +168,16 @@ class Graph:
                 row, place = np.nonzero((near >= nearly) & ~full[:, None])
                 node = ids[row, place]
                 right = np.einsum("nd,nd->n", queries[rows[row]], self.exact[node]) >= least[rows[row]]
-                pairs.append((rows[row][right], node[right]))
+                found[rows[row][right] - start, node[right]] = True
                 rows, width = rows[full], 4 * width
-        return tuple(np.concatenate(side) for side in zip(*pairs))
+            bits.append(np.packbits(found, axis=1))
+        return np.concatenate(bits)
+
+
+def _transposed(bits: np.ndarray, columns: int) -> np.ndarray:
+    """The transpose of a matrix of packed bits with so many ``columns``."""
+    parts = (np.unpackbits(bits[:, k : k + 32], axis=1) for k in range(0, bits.shape[1], 32))
+    return np.concatenate([np.packbits(part.T, axis=1) for part in parts])[:columns]
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -186,34 +196,50 @@ def _build(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
 
 
 def _visit(least: float):
-    def visit(graphs: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
-        ids, copies, vectors, layers = pickle.loads(graphs["graph"].iloc[0])
-        own = visitors["id"].to_numpy()
-        row, node = Graph(vectors, layers).matches(_unit(visitors["vector"]), least)
-        other = own[row] != ids[node]
-        row, node = row[other], node[other]
-        # Vectors of another shard are listed too: their own searches may miss the visitor.
-        every = np.concatenate([own, np.setdiff1d(ids[node], own)])
-        links = np.bincount(row, copies[node], len(every)).astype(np.int64)
-        return pd.DataFrame({"id": every, "links": links, "tied_to": _smallest_tied(every, own[row], ids[node])})
+    def visit(graphs: pd.DataFrame) -> pd.DataFrame:
+        """Links between the vectors of two shards, or inside one; ``tied_to`` is the smallest id that they lead to."""
+        shards = [pickle.loads(graph) for graph in graphs["graph"]]
+        (ids, copies, vectors, layers), (other_ids, other_copies, other_vectors, other_layers) = shards[0], shards[-1]
+        found = Graph(other_vectors, other_layers).matches(vectors, least)
+        if len(shards) == 1:
+            found |= _transposed(found, len(ids))
+            own = np.arange(len(ids))
+            found[own, own // 8] |= (128 >> own % 8).astype(np.uint8)
+        else:
+            found |= _transposed(Graph(vectors, layers).matches(other_vectors, least), len(ids))
+        links, other_links, group, other_group = _summary(found, copies, other_copies)
+        if len(shards) == 1:
+            answers = pd.DataFrame({"id": ids, "links": links - copies, "group": group})
+        else:
+            answers = pd.DataFrame(
+                {
+                    "id": np.concatenate([ids, other_ids]),
+                    "links": np.concatenate([links, other_links]),
+                    "group": np.concatenate([group, other_group]),
+                }
+            )
+        answers["tied_to"] = answers.groupby("group")["id"].transform("min")
+        return answers[["id", "links", "tied_to"]]
 
     return visit
 
 
-def _smallest_tied(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each id the smallest that the pairs ``a``, ``b`` connect it with.
-
-    The answers alone connect what the pairs do, unless a ``b`` is not in ``ids``.
-    """
-    names, place = np.unique(np.concatenate([ids, a, b]), return_inverse=True)
-    own, left, right = np.split(place, [len(ids), len(ids) + len(a)])
-    label, before = np.arange(len(names)), None
-    while before is None or (label != before).any():
-        before = label.copy()
-        np.minimum.at(label, left, before[right])
-        np.minimum.at(label, right, before[left])
-        label = label[label]
-    return names[label[own]]
+def _summary(found: np.ndarray, copies: np.ndarray, other_copies: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Links of each row and column of the packed bits ``found``, copies counted, and the groups that they form."""
+    rows, columns = len(copies), len(other_copies)
+    links, other_links = np.zeros(rows, np.int64), np.zeros(columns, np.int64)
+    group, other_group = columns + np.arange(rows), np.arange(columns)
+    first = np.full(rows, -1)
+    for row in np.flatnonzero(found.any(axis=1)):
+        nodes = np.flatnonzero(np.unpackbits(found[row], count=columns))
+        links[row] = other_copies[nodes].sum()
+        other_links[nodes] += copies[row]
+        first[row] = nodes[0]
+        joined = other_group[nodes]
+        if (joined != joined[0]).any():
+            other_group[np.isin(other_group, joined)] = joined[0]
+    group[first >= 0] = other_group[first[first >= 0]]
+    return links, other_links, group, other_group
 
 
 def near_duplicate_vectors(
@@ -257,11 +283,8 @@ def near_duplicate_vectors(
     )
     every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     visits = materialize(
-        graphs.withColumn("block", every)
-        .groupBy("family", "shard", "block")
-        .cogroup(
-            dealt.withColumnRenamed("shard", "block").withColumn("shard", every).groupBy("family", "shard", "block")
-        )
+        graphs.withColumn("other", every)
+        .groupBy("family", F.least("shard", "other"), F.greatest("shard", "other"))
         .applyInPandas(_visit(least_cosine), "id long, links long, tied_to long"),
         f"{folder}/visits",
     )

@@ -19,10 +19,10 @@ def families(seed: int, n: int, size: int = 24) -> np.ndarray:
 def test_search_finds_the_matches():
     vectors = families(1, 3000)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    row, node = Graph(vectors).matches(vectors, 0.98)
+    found = np.unpackbits(Graph(vectors).matches(vectors, 0.98), axis=1, count=3000).astype(bool)
     true = vectors @ vectors.T >= 0.98
-    assert true[row, node].all() and len(set(zip(row, node))) == len(row)
-    assert len(row) >= 0.99 * true.sum()
+    assert not (found & ~true).any()
+    assert found.sum() >= 0.99 * true.sum()
 
 
 def test_beams_widen_for_visitors_that_rarely_match(monkeypatch):
@@ -32,15 +32,33 @@ def test_beams_widen_for_visitors_that_rarely_match(monkeypatch):
     rare[np.linspace(0, 3999, vector_graph.AUDITED).astype(int)] = False
     visitors[rare] = vectors[rare] + 0.01 * visitors[rare]
     vectors, visitors = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (vectors, visitors))
-    row, _ = Graph(vectors).matches(visitors, 0.98)
-    assert len(row) >= 0.99 * (visitors @ vectors.T >= 0.98).sum()
+    found = np.unpackbits(Graph(vectors).matches(visitors, 0.98), axis=1)
+    assert found.sum() >= 0.99 * (visitors @ vectors.T >= 0.98).sum()
 
 
-def test_a_visit_ties_both_sides():
-    shard = pd.DataFrame({"id": [5, 6], "copies": [1, 1], "vector": [[1.0, 0.0], [0.0, 1.0]], "shards": [2, 2]})
-    visitors = pd.DataFrame({"id": [1], "vector": [[1.0, 0.01]]})
-    found = vector_graph._visit(0.98)(vector_graph._build(("a", 0), shard), visitors)
-    assert found.to_numpy().tolist() == [[1, 1, 1], [5, 0, 1]]
+@pytest.mark.parametrize("blind", [None, 0, 1])
+def test_a_pair_counts_for_both_sides_whoever_finds_it(monkeypatch, blind):
+    shards = [
+        pd.DataFrame({"id": [5, 6, 7], "copies": [1, 1, 4], "vector": [[1.0, 0.0], [0.0, 1.0], [1.0, 0.02]], "shards": 2}),
+        pd.DataFrame({"id": [1, 8], "copies": [3, 1], "vector": [[1.0, 0.01], [-1.0, 0.0]], "shards": 2}),
+    ]
+    search = Graph.matches
+
+    def matches(graph, queries, least):
+        found = search(graph, queries, least)
+        return found * 0 if blind is not None and len(graph.exact) == len(shards[blind]) else found
+
+    monkeypatch.setattr(Graph, "matches", matches)
+    graphs = pd.concat([vector_graph._build(("a", k), shard) for k, shard in enumerate(shards)])
+    found = vector_graph._visit(0.98)(graphs).sort_values("id")
+    assert found.to_numpy().tolist() == [[1, 5, 1], [5, 3, 1], [6, 0, 6], [7, 3, 1], [8, 0, 8]]
+
+
+def test_bits_are_transposed():
+    for rows, columns in [(1, 1), (300, 7), (9, 700), (256, 256)]:
+        matrix = np.random.default_rng(rows).random((rows, columns)) < 0.3
+        turned = vector_graph._transposed(np.packbits(matrix, axis=1), columns)
+        assert (turned == np.packbits(matrix.T, axis=1)).all()
 
 
 @pytest.mark.parametrize("shard_rows", [20_000, 150])
