@@ -1,8 +1,10 @@
 """Connected components of a link table, by alternating star contraction.
 
-Every step is a grouped minimum and a join, so a node with very many links is
-pre-aggregated before it is shuffled and its join is split by adaptive
-execution.  Each step is written to the shared work folder: a lost executor
+Every step is a grouped minimum and a join of the links with these minima.  A
+node with very many links is pre-aggregated before it is shuffled.  Minima are
+written before they are joined: Spark then knows their size, sends few to all
+tasks, and with many splits the links of a crowded node (adaptive execution
+splits only joins whose sides come straight from a shuffle).  A lost executor
 costs the step in hand, not the ones before it.
 """
 
@@ -27,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     state, step = _state(edges), 0
     while state[0]:
         step += 1
-        edges = materialize(_link_smaller(_link_larger(edges)), f"{folder}/{step}")
+        edges = _link_smaller(_link_larger(edges, f"{folder}/{step}/larger"), f"{folder}/{step}/smaller")
         before, state = state, _state(edges)
         if state == before:
             break
@@ -40,15 +42,16 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(row)
 
 
-def _link_larger(edges: DataFrame) -> DataFrame:
+def _link_larger(edges: DataFrame, folder: str) -> DataFrame:
     """Tie the larger neighbours of each node to its smallest neighbour."""
     both = edges.select(F.col("u").alias("x"), F.col("v").alias("y")).unionAll(edges.select("v", "u"))
     nearest = both.groupBy("x").agg(F.min("y").alias("y")).select(F.col("x").alias("v"), F.least("x", "y").alias("m"))
-    return edges.join(nearest, "v").select("u", F.col("m").alias("v"))
+    nearest = materialize(nearest, f"{folder}/nearest")
+    return materialize(edges.join(nearest, "v").select("u", F.col("m").alias("v")), f"{folder}/links")
 
 
-def _link_smaller(edges: DataFrame) -> DataFrame:
+def _link_smaller(edges: DataFrame, folder: str) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    nearest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    nearest = materialize(edges.groupBy("u").agg(F.min("v").alias("m")), f"{folder}/nearest")
     others = edges.join(nearest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return nearest.select("u", F.col("m").alias("v")).unionAll(others).distinct()
+    return materialize(nearest.select("u", F.col("m").alias("v")).unionAll(others).distinct(), f"{folder}/links")
