@@ -9,7 +9,7 @@ from shelfsort.operators import requests as req
 from shelfsort.operators.products import fill_defaults
 from shelfsort.operators.terms import add_terms
 from shelfsort.plans import registry
-from shelfsort.plans.models import TrainedModels, answer_columns, load_model, score_rows
+from shelfsort.plans.models import TrainedModels, answer_columns, score_rows
 from shelfsort.plans.preparation import ProductData
 from shelfsort.jobs.training import kept_models
 from shelfsort.sources.tables import load_table
@@ -67,14 +67,13 @@ def prepared_requests(deduped: DataFrame) -> DataFrame:
 
 
 def score_requests(trained: TrainedModels, deduped: DataFrame, algorithms=("lr", "nb"), keep=()) -> DataFrame:
-    """Score routed requests with the saved models, each loaded once."""
+    """Score routed requests with the trained models."""
     rows = prepared_requests(deduped)
     answers = None
     for key in algorithms:
-        model = load_model(trained.model_path(key))
         part = rows.filter(F.col("route") == key)
         scored = answer_columns(
-            score_rows(model, part, trained.label_map, ["request_id", *keep]), registry.display_name(key)
+            score_rows(trained.model(key), part, trained.label_map, ["request_id", *keep]), registry.display_name(key)
         )
         answers = scored if answers is None else answers.unionByName(scored)
     return answers

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
 from hashlib import sha256
 
 from pyspark.ml.classification import LogisticRegression
@@ -63,7 +64,13 @@ def kept_models(spark: SparkSession, base_dir: str) -> TrainedModels:
     if not path_exists(spark, path):
         return train_and_keep(spark, base_dir)
     latest = spark.read.parquet(path).agg(F.max_by("run_dir", "trained_at")).first()[0]
-    return open_trained(spark, latest)
+    return _opened(spark, latest)
+
+
+@lru_cache(maxsize=4)
+def _opened(spark: SparkSession, run_dir: str) -> TrainedModels:
+    """Kept models stay loaded for the session: a run folder is never written to again."""
+    return open_trained(spark, run_dir)
 
 
 def _kept_path(spark: SparkSession, base_dir: str) -> str:

@@ -141,6 +141,13 @@ class TrainedModels:
     def model_path(self, name: str) -> str:
         return self.model_paths[registry.resolve(name)]
 
+    def model(self, name: str) -> PipelineModel:
+        """The fitted pipeline; a saved one is loaded when it is first asked for."""
+        key = registry.resolve(name)
+        if key not in self.models:
+            self.models[key] = load_model(self.model_paths[key])
+        return self.models[key]
+
 
 def open_trained(spark: SparkSession, run_dir: str, algorithms: Sequence[str] = ("lr", "nb")) -> TrainedModels:
     """What an earlier ``train_models`` left in ``run_dir``."""

@@ -42,6 +42,7 @@ def test_kept_models_answer_without_training(spark, sf001, trained, monkeypatch)
     stream = streams.score_request_stream(spark, sf001).select(*batch.columns)
     answers = sorted(batch.collect())
     assert answers and answers == sorted(stream.collect())
+    assert training.kept_models(spark, sf001).model("nb") is training.kept_models(spark, sf001).model("2")
     days = streams.score_requests_by_sent_day(spark, sf001)
     assert days.agg(F.sum("answers")).first()[0] == len(answers)
 
