@@ -1,14 +1,17 @@
 """Near-duplicate vectors through navigable small-world graphs, one per shard.
 
-The vectors of a label are dealt into shards of bounded size.  A hierarchical
-graph is built for each: sparse upper layers lead a search towards its target,
-the bottom layer links every vector with diverse neighbours.  Every vector then
-searches every shard of its label.  A search keeps a beam of the best vectors
-seen; beams are widened while they hold nothing but matches, and while a sample
-compared with a full scan of the shard shows that near vectors were missed.
-Two shards search each other in one task, so a pair counts for both of its
-vectors, whichever of them finds the other.  Found pairs are kept as bits: a
-family of near copies that fills both shards takes 50 MB.
+The vectors of a label are dealt into cells, each around a centre that is one of
+them, and crowded cells into shards of bounded size.  A hierarchical graph is built
+for each shard: sparse upper layers lead a search towards its target, the bottom
+layer links every vector with diverse neighbours.  Every vector then searches the
+shards of its own cell, and those of other cells only if it lies so near their
+border that a match can be behind it.  So work doesn't grow with the square of a
+label's size.  A search keeps a beam of the best vectors seen; beams are widened
+while they hold nothing but matches, and while a sample compared with a full scan
+of the shard shows that near vectors were missed.  Two shards of a cell search each
+other in one task, so a pair counts for both of its vectors, whichever of them finds
+the other.  Found pairs are kept as bits: a family of near copies that fills both
+shards takes 50 MB.
 
 Equal vectors count as one with a multiplicity, so copies never crowd a graph.
 """
@@ -16,6 +19,7 @@ Equal vectors count as one with a multiplicity, so copies never crowd a graph.
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,12 +32,13 @@ from shelfsort.workspace import materialize, new_run_dir
 SHARD_ROWS = 20_000
 NEIGHBOURS = 12
 #: Vectors that a search keeps while a graph is built, and at first when it is queried.
-BUILD_BEAM, BEAM = 32, 64
+BUILD_BEAM, BEAM = 32, 32
 #: Searches run side by side.
 TOGETHER = 256
-#: Searches of each shard that are compared with a full scan, and the share they must find of their
-#: matches and nearest vectors: so many, as a vector is the nearest to itself.
-AUDITED, MIN_RECALL, NEAREST = 64, 0.99, 2
+#: Searches of each shard that are compared with a full scan, and the share they must find of their matches.
+AUDITED, MIN_RECALL = 256, 0.99
+#: A label with fewer centres is one cell: its few shards all search each other.
+LEAST_CENTRES = 4
 
 
 class Graph:
@@ -91,7 +96,7 @@ class Graph:
         near[candidates < 0] = -np.inf
         order = np.argsort(-near, axis=1)
         candidates, near = np.take_along_axis(candidates, order, 1), np.take_along_axis(near, order, 1)
-        others = np.take_along_axis(others, order[:, :, None], 1)
+        others = self.vectors[candidates]
         between = others @ others.transpose(0, 2, 1)
         chosen = np.zeros(candidates.shape, bool)
         for k in range(width):
@@ -138,11 +143,11 @@ class Graph:
         """Which vectors each query has a cosine of at least ``least`` with, in double precision: a row of packed bits each."""
         size = len(self.exact)
         audited = queries[np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))]
-        near = audited @ self.exact.T
-        # Few visitors from another shard match anything here; what is nearest to them shows whether searches arrive.
-        nearest = np.partition(near, -min(NEAREST, size), axis=1)[:, -min(NEAREST, size)]
-        floor = np.minimum(least, nearest - 1e-9)
-        true = (near >= floor[:, None]).sum(axis=1)
+        # Few visitors from another shard match anything here; vectors that just match one show whether searches arrive.
+        audited = np.concatenate([audited, self._just_matching(least)])
+        true = (audited @ self.exact.T >= least).sum(axis=1)
+        audited, true = audited[true > 0], true[true > 0]
+        floor = np.full(len(audited), least)
         beam = min(BEAM, size)
         while beam < size:
             found = np.unpackbits(self._range(audited, floor, beam), axis=1).sum(axis=1)
@@ -152,6 +157,15 @@ class Graph:
             beam = 2 * beam if 4 * beam * NEIGHBOURS < size else size
         return self._range(queries, np.full(len(queries), least), beam)
 
+    def _just_matching(self, least: float) -> np.ndarray:
+        """Made-up vectors, each with a cosine of little more than ``least`` with one in the graph."""
+        near = self.exact[np.unique(np.linspace(0, len(self.exact) - 1, AUDITED).astype(int))]
+        aside = np.random.default_rng(7).normal(size=near.shape)
+        aside -= (aside * near).sum(axis=1, keepdims=True) * near
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        cosine = min(least + 1e-6, 1)
+        return cosine * near + np.sqrt(1 - cosine**2) * aside
+
     def _range(self, queries, least, beam) -> np.ndarray:
         """Like ``matches``, with a ``least`` cosine for each query and a first width of the beam."""
         bits = [np.zeros((0, -(-len(self.exact) // 8)), np.uint8)]
@@ -191,7 +205,8 @@ def _build(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
     order = np.random.default_rng(7).permutation(len(shard))
     shard = shard.iloc[order]
     vectors = _unit(shard["vector"])
-    graph = pickle.dumps((shard["id"].to_numpy(), shard["copies"].to_numpy(), vectors, Graph(vectors).layers))
+    near = shard["near"].tolist() if "near" in shard else []
+    graph = pickle.dumps((shard["id"].to_numpy(), shard["copies"].to_numpy(), vectors, Graph(vectors).layers, near))
     return pd.DataFrame({"family": [key[0]], "shard": [key[1]], "shards": [shard["shards"].iloc[0]], "graph": [graph]})
 
 
@@ -199,7 +214,7 @@ def _visit(least: float):
     def visit(graphs: pd.DataFrame) -> pd.DataFrame:
         """Links between the vectors of two shards, or inside one; ``tied_to`` is the smallest id that they lead to."""
         shards = [pickle.loads(graph) for graph in graphs["graph"]]
-        (ids, copies, vectors, layers), (other_ids, other_copies, other_vectors, other_layers) = shards[0], shards[-1]
+        (ids, copies, vectors, layers, _), (other_ids, other_copies, other_vectors, other_layers, _) = shards[0], shards[-1]
         found = Graph(other_vectors, other_layers).matches(vectors, least)
         if len(shards) == 1:
             found |= _transposed(found, len(ids))
@@ -224,6 +239,59 @@ def _visit(least: float):
     return visit
 
 
+def _deal(centres: dict[str, np.ndarray], least: float):
+    """Adds each vector's ``cell``, that of the nearest centre, and the cells ``near`` enough to search.
+
+    Two matching vectors are at most ``reach`` apart.  If they lie on two sides of a border,
+    one of them is within half of that of the border.
+    """
+    reach = np.sqrt(max(2 - 2 * least, 0)) + 1e-6
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for family, rows in batch.groupby("family"):
+                if family not in centres:
+                    yield rows.assign(cell=0, near=[[]] * len(rows))
+                    continue
+                points = centres[family]
+                near = _unit(rows["vector"]) @ points.T
+                cell = near.argmax(axis=1)
+                apart = np.sqrt(np.maximum(2 - 2 * points @ points.T, 0))
+                close = near.max(axis=1)[:, None] - near <= reach / 2 * apart[cell] + 1e-7
+                close[np.arange(len(rows)), cell] = False
+                yield rows.assign(cell=cell, near=[np.flatnonzero(row) for row in close])
+
+    return deal
+
+
+def _cross(least: float):
+    def cross(visitors: pd.DataFrame, graphs: pd.DataFrame) -> pd.DataFrame:
+        """Links between a shard and vectors of other cells, as ``_visit`` gives them."""
+        if visitors.empty or graphs.empty:
+            return pd.DataFrame({"id": [], "links": [], "tied_to": []}, dtype="int64")
+        ids, copies, vectors, layers, near = pickle.loads(graphs["graph"].iloc[0])
+        found = Graph(vectors, layers).matches(_unit(visitors["vector"]), least)
+        # Where both vectors of a pair visit each other's cell, the pair counts in the cell of the smaller number.
+        cell, homes = visitors["target"].iloc[0], visitors["cell"].to_numpy()
+        own, searched = np.repeat(np.arange(len(ids)), [len(cells) for cells in near]), np.concatenate([*near, []])
+        for home in np.unique(homes[homes < cell]):
+            once = np.ones(len(ids), bool)
+            once[own[searched == home]] = False
+            found[homes == home] &= np.packbits(once)
+        links, own_links, group, own_group = _summary(found, visitors["copies"].to_numpy(), copies)
+        answers = pd.DataFrame(
+            {
+                "id": np.concatenate([visitors["id"], ids]),
+                "links": np.concatenate([links, own_links]),
+                "group": np.concatenate([group, own_group]),
+            }
+        )
+        answers = answers[answers["links"] > 0]
+        return answers.assign(tied_to=answers.groupby("group")["id"].transform("min"))[["id", "links", "tied_to"]]
+
+    return cross
+
+
 def _summary(found: np.ndarray, copies: np.ndarray, other_copies: np.ndarray) -> tuple[np.ndarray, ...]:
     """Links of each row and column of the packed bits ``found``, copies counted, and the groups that they form."""
     rows, columns = len(copies), len(other_copies)
@@ -269,31 +337,52 @@ def near_duplicate_vectors(
     family = F.concat_ws(":", F.size("vector"), "label")
     member = rows.where(usable).select("id", "vector", family.alias("family"))
     classes = member.groupBy("family", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    sizes = classes.groupBy("family").agg(F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("shards"))
-    dealt = materialize(
-        classes.join(sizes, "family").select(
-            "family", F.col("first").alias("id"), "copies", "vector", "shards",
-            F.pmod(F.xxhash64("first"), "shards").cast("int").alias("shard"),
-        ),
-        f"{folder}/classes",
+    # One vector in so many is a centre, whatever the size of its label.
+    chosen = member.where(F.pmod(F.xxhash64("id"), F.lit(SHARD_ROWS)) == 0).select("family", "vector").distinct().toPandas()
+    centres = {family: _unit(points) for family, points in chosen.groupby("family")["vector"] if len(points) >= LEAST_CENTRES}
+    in_cells = classes.withColumnRenamed("first", "id").mapInPandas(
+        _deal(centres, least_cosine), "family string, vector array<double>, id long, copies long, cell int, near array<int>"
     )
+    in_cells = materialize(in_cells, f"{folder}/cells")
+    sizes = in_cells.groupBy("family", "cell").agg(F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("shards"))
+    sizes = materialize(sizes, f"{folder}/sizes")
+    dealt = in_cells.join(F.broadcast(sizes), ["family", "cell"]).withColumn("shard", F.pmod(F.xxhash64("id", F.lit(1)), "shards").cast("int"))
+    place = F.concat_ws("/", "family", "cell")
     graphs = materialize(
-        dealt.groupBy("family", "shard").applyInPandas(_build, "family string, shard int, shards int, graph binary"),
+        dealt.withColumn("place", place)
+        .groupBy("place", "shard")
+        .applyInPandas(_build, "family string, shard int, shards int, graph binary"),
         f"{folder}/graphs",
     )
     every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    visits = materialize(
+    inside = (
         graphs.withColumn("other", every)
         .groupBy("family", F.least("shard", "other"), F.greatest("shard", "other"))
-        .applyInPandas(_visit(least_cosine), "id long, links long, tied_to long"),
-        f"{folder}/visits",
+        .applyInPandas(_visit(least_cosine), "id long, links long, tied_to long")
+    )
+    inside = materialize(inside, f"{folder}/inside")
+    visitors = in_cells.select("family", "cell", "id", "copies", "vector", F.explode("near").alias("target"))
+    # A shard's visitors come in parts that are no larger than a shard.
+    parts = materialize(
+        visitors.groupBy("family", F.col("target").alias("cell")).agg(F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("parts")),
+        f"{folder}/parts",
+    ).join(sizes, ["family", "cell"]).select("family", F.col("cell").alias("target"), place.alias("place"), "shards", "parts")
+    calls = visitors.join(F.broadcast(parts), ["family", "target"]).select(
+        "place", "target", "cell", "id", "copies", "vector", every.alias("shard"),
+        F.pmod(F.xxhash64("id", F.lit(2)), "parts").cast("int").alias("part"),
+    )
+    hosts = graphs.withColumnRenamed("family", "place").join(F.broadcast(parts.select("place", "parts")), "place").select(
+        "place", "shard", "graph", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     )
+    keys = ["place", "shard", "part"]
+    across = calls.groupBy(*keys).cogroup(hosts.groupBy(*keys)).applyInPandas(_cross(least_cosine), "id long, links long, tied_to long")
+    visits = inside.unionAll(materialize(across, f"{folder}/across"))
     groups = connected_components(visits.select(F.col("id").alias("a"), F.col("tied_to").alias("b")))
     found = (
         visits.groupBy("id")
         .agg(F.sum("links").alias("links"))
         .join(groups, F.col("id") == F.col("node"), "left")
-        .join(dealt.select("id", "vector", "family", "copies"), "id")
+        .join(in_cells, "id")
         .select("family", "vector", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     )
     linked = member.join(found, ["family", "vector"]).select("id", "n_links", "component_id")

@@ -54,6 +54,20 @@ def test_a_pair_counts_for_both_sides_whoever_finds_it(monkeypatch, blind):
     assert found.to_numpy().tolist() == [[1, 5, 1], [5, 3, 1], [6, 0, 6], [7, 3, 1], [8, 0, 8]]
 
 
+def test_few_cells_are_searched_and_no_match_lies_in_another():
+    vectors = families(5, 6000, 64)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = pd.DataFrame({"family": "a", "vector": [*vectors]})
+    dealt = next(vector_graph._deal({"a": vectors[::100]}, 0.98)(iter([rows])))
+    searched = np.zeros((6000, 60), bool)
+    searched[np.repeat(np.arange(6000), dealt["near"].map(len)), np.concatenate([*dealt["near"]])] = True
+    assert searched.sum(axis=1).mean() < 60 / 4
+    cell = dealt["cell"].to_numpy()
+    one, other = np.nonzero(vectors @ vectors.T >= 0.98)
+    assert (cell[one] != cell[other]).any()
+    assert ((cell[one] == cell[other]) | searched[one, cell[other]] | searched[other, cell[one]]).all()
+
+
 def test_bits_are_transposed():
     for rows, columns in [(1, 1), (300, 7), (9, 700), (256, 256)]:
         matrix = np.random.default_rng(rows).random((rows, columns)) < 0.3
@@ -61,7 +75,7 @@ def test_bits_are_transposed():
         assert (turned == np.packbits(matrix.T, axis=1)).all()
 
 
-@pytest.mark.parametrize("shard_rows", [20_000, 150])
+@pytest.mark.parametrize("shard_rows", [20_000, 150, 30])
 def test_links_and_components(spark, monkeypatch, shard_rows):
     monkeypatch.setattr(vector_graph, "SHARD_ROWS", shard_rows)
     vectors = families(2, 600)
