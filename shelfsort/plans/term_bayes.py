@@ -23,11 +23,12 @@ from shelfsort.operators.bayes import (
     classes_from_index,
     fit_term_naive_bayes,
     load_naive_bayes,
+    manufacturer_features,
     save_naive_bayes,
     term_features,
 )
 from shelfsort.schema import NUM_BUCKETS
-from shelfsort.workspace import materialize
+from shelfsort.workspace import materialize, new_run_dir
 
 FEATURE_COLUMNS = ["id", "product_group", "kind", "field", "value", "x"]
 
@@ -57,7 +58,7 @@ def run_term_bayes(
 
     ``labelled`` holds prepared, labelled rows with ``split``.
     """
-    with_terms = terms.add_terms(labelled, stop_words).persist()
+    with_terms = terms.add_terms(labelled, stop_words)
     train_rows = with_terms.filter(F.col("split") == "train")
     train_counts = encode.label_index(train_rows)
     if fit_on == "train":
@@ -77,14 +78,22 @@ def run_term_bayes(
         options.update(weights=idf, unseen_weight=math.log(n_train + 1.0))
     elif weighting != "tf":
         raise ValueError(f"weighting must be 'tf' or 'tfidf', not {weighting!r}")
-    features = term_features(with_terms, keep=("product_group", "split"), manufacturer=manufacturer, **options).persist()
+    # Written in columns, feature rows take a fraction of the room that cached ones need.
+    keep = ("product_group", "split")
+    if options:
+        features = term_features(with_terms, keep=keep, manufacturer=manufacturer, **options)
+    else:
+        found = terms.term_occurrences(labelled, stop_words, keep)
+        features = found.select("id", *keep, F.lit("term").alias("kind"), "field", F.col("term").alias("value"), F.lit(1.0).alias("x"))
+        features = features.unionAll(manufacturer_features(labelled, keep))
+    features = materialize(features, new_run_dir(labelled.sparkSession, "term_features"))
     train = features.filter(F.col("split") == "train").select(*FEATURE_COLUMNS)
     vocabulary = features.select(*FEATURE_COLUMNS) if fit_on == "all" else None
     model = fit_term_naive_bayes(train, classes, vocabulary=vocabulary)
     test = features.filter(F.col("split") == "test").select(*FEATURE_COLUMNS)
     return TermBayesRun(
         model=model, predictions=model.score(test, keep=("product_group",)), classes=classes,
-        persisted=[with_terms, features],
+        persisted=[model.sums],
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shelfsort.operators.joins import lookup_join
+from shelfsort.operators.joins import lookup_join, split_join
 
 
 def test_salted_join_equals_broadcast_join(spark):
@@ -15,3 +15,11 @@ def test_salted_join_equals_broadcast_join(spark):
         small = lookup_join(facts, table, ["k"], how)
         salted = lookup_join(facts, table, ["k"], how, max_broadcast_rows=0, salt_buckets=8)
         assert sorted(map(tuple, small.collect())) == sorted(map(tuple, salted.collect())), how
+
+
+def test_split_join_ships_heavy_rows_and_shuffles_the_others(spark):
+    facts = spark.range(3000).select("id", F.when(F.col("id") % 10 < 8, F.col("id") % 3).when(F.col("id") % 100 != 99, F.col("id") % 60).alias("k"))
+    table = spark.range(50).select(F.col("id").alias("k"), (-F.col("id")).cast("double").alias("w"))
+    whole = sorted(map(str, facts.join(table, "k", "left").collect()))
+    for heavy in (0, 7, 100):
+        assert sorted(map(str, split_join(facts, table, ["k"], F.col("w"), heavy).collect())) == whole, heavy
