@@ -70,7 +70,7 @@ def score_requests(trained: TrainedModels, deduped: DataFrame, algorithms=("lr",
     """Score routed requests with the trained models."""
     rows = prepared_requests(deduped)
     answers = None
-    for key in algorithms:
+    for key in map(registry.resolve, algorithms):
         part = rows.filter(F.col("route") == key)
         scored = answer_columns(
             score_rows(trained.model(key), part, trained.label_map, ["request_id", *keep]), registry.display_name(key)

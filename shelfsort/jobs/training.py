@@ -113,7 +113,7 @@ def train_models_at_startup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_registered_estimator(spark: SparkSession, base_dir: str, name: str = "nb") -> DataFrame:
     """Any registered estimator, by name or alias: its metrics rows."""
-    return train(spark, base_dir, (name,), f"estimator_{registry.resolve(name)}").metrics
+    return train(spark, base_dir, (name,), f"estimator_{registry.estimator_key(name)}").metrics
 
 
 def train_on_tfidf_features(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -139,11 +139,11 @@ class TrainedModels:
     test_rows: DataFrame | None = None
 
     def model_path(self, name: str) -> str:
-        return self.model_paths[registry.resolve(name)]
+        return self.model_paths[registry.estimator_key(name)]
 
     def model(self, name: str) -> PipelineModel:
         """The fitted pipeline; a saved one is loaded when it is first asked for."""
-        key = registry.resolve(name)
+        key = registry.estimator_key(name)
         if key not in self.models:
             self.models[key] = load_model(self.model_paths[key])
         return self.models[key]
@@ -151,7 +151,7 @@ class TrainedModels:
 
 def open_trained(spark: SparkSession, run_dir: str, algorithms: Sequence[str] = ("lr", "nb")) -> TrainedModels:
     """What an earlier ``train_models`` left in ``run_dir``."""
-    keys = [registry.resolve(name) for name in algorithms]
+    keys = [registry.estimator_key(name) for name in algorithms]
     return TrainedModels(
         run_dir=run_dir,
         label_map=spark.read.parquet(f"{run_dir}/label_map"),
@@ -208,7 +208,7 @@ def train_models(
     n_train = int(labels.agg(F.sum("n")).first()[0] or 0)
     paths, predictions, metrics, models = {}, {}, [], {}
     for name in algorithms:
-        key = registry.resolve(name)
+        key = registry.estimator_key(name)
         fitted = registry.build(key).fit(train_features)
         full = PipelineModel(stages=[*features_model.stages, fitted, names])
         paths[key] = f"{run_dir}/models/{key}"

@@ -42,7 +42,7 @@ def register_estimator(
         _ALIASES[str(alias).strip().lower()] = key
 
 
-def resolve(name: str | int | None) -> str:
+def estimator_key(name: str | int | None) -> str:
     """The registry key for a name or alias; ``ValueError`` if unknown."""
     key = None if name is None else _ALIASES.get(str(name).strip().lower())
     if key is None:
@@ -50,12 +50,20 @@ def resolve(name: str | int | None) -> str:
     return key
 
 
+def resolve(name: str | int | None) -> str:
+    """The registry key of an algorithm that answers requests; ``ValueError`` for any other name."""
+    key = estimator_key(name)
+    if key not in _ANSWERING:
+        raise ValueError(f"algorithm {name!r} answers no requests")
+    return key
+
+
 def build(name: str | int) -> Estimator:
-    return _REGISTRY[resolve(name)][1]()
+    return _REGISTRY[estimator_key(name)][1]()
 
 
 def display_name(name: str | int) -> str:
-    return _REGISTRY[resolve(name)][0]
+    return _REGISTRY[estimator_key(name)][0]
 
 
 def names() -> list[str]:
