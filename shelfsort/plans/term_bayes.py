@@ -83,9 +83,7 @@ def run_term_bayes(
     if options:
         features = term_features(with_terms, keep=keep, manufacturer=manufacturer, **options)
     else:
-        found = terms.term_occurrences(labelled, stop_words, keep)
-        features = found.select("id", *keep, F.lit("term").alias("kind"), "field", F.col("term").alias("value"), F.lit(1.0).alias("x"))
-        features = features.unionAll(manufacturer_features(labelled, keep))
+        features = count_features(labelled, stop_words, keep)
     features = materialize(features, new_run_dir(labelled.sparkSession, "term_features"))
     train = features.filter(F.col("split") == "train").select(*FEATURE_COLUMNS)
     vocabulary = features.select(*FEATURE_COLUMNS) if fit_on == "all" else None
@@ -97,6 +95,13 @@ def run_term_bayes(
     )
 
 
+def count_features(labelled: DataFrame, stop_words: Sequence[str], keep: tuple[str, ...]) -> DataFrame:
+    """Feature rows of prepared products: one each time a term stands in a text, and one for the manufacturer."""
+    found = terms.term_occurrences(labelled, stop_words, keep)
+    features = found.select("id", *keep, F.lit("term").alias("kind"), "field", F.col("term").alias("value"), F.lit(1.0).alias("x"))
+    return features.unionAll(manufacturer_features(labelled, keep))
+
+
 def accuracy_row(pred: DataFrame) -> DataFrame:
     """``(test_rows, correct, accuracy)`` of a prediction frame."""
     return pred.agg(
