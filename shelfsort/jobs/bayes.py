@@ -9,10 +9,14 @@ from shelfsort.functions.messages import prediction_message
 from shelfsort.functions.text import normalise_label
 from shelfsort.operators import encode, evaluate
 from shelfsort.operators.terms import DEFAULT_LANGUAGE, stop_words_for
+from shelfsort.plans.bayes_variants import Variant, compare_variants
 from shelfsort.plans.preparation import ProductData, split_products
-from shelfsort.plans.term_bayes import accuracy_row, run_term_bayes
+from shelfsort.plans.term_bayes import accuracy_row, count_features, run_term_bayes
 from shelfsort.schema import DEFAULT_MAIN_TEXT, DEFAULT_MANUFACTURER, NAIVE_BAYES
 from shelfsort.sources.tables import load_table
+from shelfsort.workspace import materialize, new_run_dir
+
+SPLIT_COLUMNS = ("product_group", "split")
 
 
 def _run(spark: SparkSession, base_dir: str, **options):
@@ -118,16 +122,14 @@ def fit_on_all_rows_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_stop_word_lists(spark: SparkSession, base_dir: str) -> DataFrame:
-    variants = {"english": "english", "german": "german", "both": ("english", "german"), "none": None}
-    out = None
-    for variant, language in variants.items():
-        run = _run(spark, base_dir, language=language)
-        row = accuracy_row(run.predictions).select(
-            F.lit(variant).alias("variant"), "test_rows", "correct", "accuracy",
-            F.lit(run.model.vocabulary_size).cast("bigint").alias("vocabulary"),
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+    data, run_dir = ProductData.load(spark, base_dir), new_run_dir(spark, "stop_word_lists")
+    features = materialize(count_features(data.labelled, [], SPLIT_COLUMNS), f"{run_dir}/features")
+    variants = []
+    for name, language in {"english": "english", "german": "german", "both": ("english", "german"), "none": None}.items():
+        words = stop_words_for(data.stop_words, language)
+        removed = (F.col("kind") == "term") & F.lower("value").isin(words)
+        variants.append(Variant(name, data.classes, F.col("trained") & ~removed))
+    return compare_variants(features, variants, run_dir)
 
 
 def documents_as_products(documents: DataFrame) -> DataFrame:
