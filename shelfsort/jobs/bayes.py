@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfsort.functions.messages import prediction_message
 from shelfsort.functions.text import normalise_label
 from shelfsort.operators import encode, evaluate
+from shelfsort.operators.bayes import classes_from_index
 from shelfsort.operators.terms import DEFAULT_LANGUAGE, stop_words_for
 from shelfsort.plans.bayes_variants import Variant, compare_variants
 from shelfsort.plans.preparation import ProductData, split_products
@@ -109,16 +110,11 @@ def compare_manufacturer_encodings(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def fit_on_all_rows_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = []
-    for variant, fit_on in (("train_only", "train"), ("all_rows", "all")):
-        run = _run(spark, base_dir, fit_on=fit_on)
-        rows.append(
-            accuracy_row(run.predictions).select(
-                F.lit(variant).alias("variant"), "test_rows", "correct", "accuracy",
-                F.lit(run.model.vocabulary_size).cast("bigint").alias("vocabulary"),
-            )
-        )
-    return rows[0].unionByName(rows[1])
+    data, run_dir = ProductData.load(spark, base_dir), new_run_dir(spark, "fit_on_all_rows")
+    features = materialize(count_features(data.labelled, data.words, SPLIT_COLUMNS), f"{run_dir}/features")
+    all_classes = classes_from_index(encode.label_index(data.labelled), counts=data.labels)
+    variants = [Variant("train_only", data.classes, F.col("trained")), Variant("all_rows", all_classes, F.lit(True))]
+    return compare_variants(features, variants, run_dir)
 
 
 def compare_stop_word_lists(spark: SparkSession, base_dir: str) -> DataFrame:
