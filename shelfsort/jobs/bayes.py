@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from shelfsort.functions.messages import prediction_message
 from shelfsort.functions.text import normalise_label
 from shelfsort.operators import encode, evaluate
-from shelfsort.operators.bayes import classes_from_index
+from shelfsort.operators.bayes import classes_from_index, manufacturer_index_features
 from shelfsort.operators.terms import DEFAULT_LANGUAGE, stop_words_for
 from shelfsort.plans.bayes_variants import Variant, compare_variants
 from shelfsort.plans.preparation import ProductData, split_products
-from shelfsort.plans.term_bayes import accuracy_row, count_features, run_term_bayes
+from shelfsort.plans.term_bayes import count_features, run_term_bayes
 from shelfsort.schema import DEFAULT_MAIN_TEXT, DEFAULT_MANUFACTURER, NAIVE_BAYES
 from shelfsort.sources.tables import load_table
 from shelfsort.workspace import materialize, new_run_dir
@@ -104,9 +104,16 @@ def nb_tfidf_weighting(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_manufacturer_encodings(spark: SparkSession, base_dir: str) -> DataFrame:
-    one_hot = accuracy_row(_run(spark, base_dir).predictions).withColumn("encoding", F.lit("one_hot"))
-    index = accuracy_row(_run(spark, base_dir, manufacturer="index").predictions).withColumn("encoding", F.lit("index"))
-    return one_hot.unionByName(index).select("encoding", "test_rows", "correct", "accuracy")
+    data, run_dir = ProductData.load(spark, base_dir), new_run_dir(spark, "manufacturer_encodings")
+    index = manufacturer_index_features(data.labelled, SPLIT_COLUMNS, data.manufacturers, data.m)
+    features = materialize(count_features(data.labelled, data.words, SPLIT_COLUMNS).unionByName(index), f"{run_dir}/features")
+    trained, kind = F.col("trained"), F.col("kind")
+    variants = [
+        Variant("one_hot", data.classes, trained & (kind != "manufacturer_index")),
+        Variant("index", data.classes, trained & (kind != "manufacturer")),
+    ]
+    compared = compare_variants(features, variants, run_dir)
+    return compared.select(F.col("variant").alias("encoding"), "test_rows", "correct", "accuracy")
 
 
 def fit_on_all_rows_comparison(spark: SparkSession, base_dir: str) -> DataFrame:

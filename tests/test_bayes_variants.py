@@ -24,6 +24,7 @@ def times_split(monkeypatch):
     [
         (bayes.compare_stop_word_lists, "variant", "both", ("english", "german"), {}),
         (bayes.fit_on_all_rows_comparison, "variant", "all_rows", "english", {"fit_on": "all"}),
+        (bayes.compare_manufacturer_encodings, "encoding", "index", "english", {"manufacturer": "index"}),
     ],
 )
 def test_variant_equals_its_own_model(spark, sf0001, times_split, job, column, variant, language, options):
