@@ -6,11 +6,14 @@ from math import log
 
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfsort.functions.vectors import sparse_parts
 from shelfsort.operators.requests import route_column
 from shelfsort.plans.models import feature_pipeline, load_model, train_models
+from shelfsort.plans.registry import SlotPicker, used_slots
 from shelfsort.schema import PRODUCT_COLUMNS
 
 COLUMNS = "id long, product_group string, main_text string, add_text string, manufacturer string"
@@ -80,3 +83,13 @@ def test_estimator_trains_saves_and_answers(spark, products, tmp_path, name, opt
 def test_only_the_two_serving_models_answer_requests(spark):
     names = spark.createDataFrame([("1",), (" LR ",), ("nb",), ("svm",), ("mlp",), ("3",), (None,)], "a string")
     assert [r[0] for r in names.select(route_column(F.col("a"))).collect()] == ["lr", "lr", "nb"] + 4 * ["rejected"]
+
+
+def test_used_slots_are_taken_from_long_vectors(spark, tmp_path):
+    size, schema = 500_000, StructType().add("id", "long").add("features", VectorUDT())
+    rows = [(1, Vectors.sparse(size, {7: 2.0, 400_000: 1.0})), (2, Vectors.sparse(size, {9: 3.0})), (3, Vectors.sparse(size, {}))]
+    used_slots(spark.createDataFrame(rows, schema)).save(f"{tmp_path}/picker")
+    picker = SlotPicker.load(f"{tmp_path}/picker")
+    others = [(4, Vectors.sparse(size, {8: 5.0, 9: 1.0, 499_999: 6.0})), (5, Vectors.dense([0.0] * 9 + [4.0]))]
+    taken = picker.transform(spark.createDataFrame(rows + others, schema)).orderBy("id").collect()
+    assert [list(r["used_features"].toArray()) for r in taken] == [[2, 0, 1], [0, 3, 0], [0, 0, 0], [0, 1, 0], [0, 4, 0]]
