@@ -203,7 +203,7 @@ def train_models(
     )
     # Written once and read by every fit and every scoring pass.
     featurised = write_features(featurised, f"{run_dir}/features")
-    train_features = featurised.filter(F.col("split") == "train")
+    train_features = featurised.filter(F.col("split") == "train").coalesce(registry.FIT_PARTITIONS)
     test_features = featurised.filter(F.col("split") == "test")
     n_train = int(labels.agg(F.sum("n")).first()[0] or 0)
     paths, predictions, metrics, models = {}, {}, [], {}

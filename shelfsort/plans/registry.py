@@ -79,10 +79,17 @@ def route_aliases() -> dict[str, str]:
     return {alias: key for alias, key in _ALIASES.items() if key in _ANSWERING}
 
 
+#: Partitions of the rows that a model is fitted on, at most.  In each iteration every
+#: partition hands on a sum as long as the list of weights, so their number must not grow with the rows.
+FIT_PARTITIONS = 30
+
+#: Rows are stacked into large blocks, as each block costs a pass over all weights.
+BLOCK_MB = 64.0
+
 #: The project's logistic regression: L2 penalty 0.3 on standardised features.
 LR_PARAMS = dict(
     labelCol="label", maxIter=20, regParam=0.3, elasticNetParam=0.0, standardization=True,
-    tol=1e-6, fitIntercept=True, family="multinomial",
+    tol=1e-6, fitIntercept=True, family="multinomial", maxBlockSizeInMB=BLOCK_MB,
 )
 
 
@@ -181,7 +188,7 @@ class CalibratedSupportVectors(Estimator):
         for k in range(classes):
             machine = LinearSVC(
                 featuresCol="used_features", labelCol="is_class", predictionCol=f"is_class_{k}", rawPredictionCol=f"margin_{k}",
-                maxIter=self.max_iter, regParam=self.penalty,
+                maxIter=self.max_iter, regParam=self.penalty, maxBlockSizeInMB=BLOCK_MB,
             )
             is_class = (F.col("label") == k).cast("double")
             machines.append(machine.fit(rows.withColumn("is_class", is_class)))
