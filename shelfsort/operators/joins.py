@@ -69,9 +69,10 @@ def split_join(facts: DataFrame, table: DataFrame, on: Sequence[str], weight: Co
             break
         least = row["step"]
     if least is None:
-        return facts.join(table, on, "left")
+        return facts.join(table.hint("merge"), on, "left")
     heavy = F.coalesce(step >= least, F.lit(False))
     common = F.broadcast(table.filter(heavy))
     met = facts.join(common, on, "inner")
     others = facts.join(F.broadcast(table.filter(heavy).select(*on)), on, "left_anti")
-    return met.unionByName(others.join(table.filter(~heavy), on, "left"))
+    # Written in columns, the other table rows can look small enough to be broadcast too; as hashed rows they are not.
+    return met.unionByName(others.join(table.filter(~heavy).hint("merge"), on, "left"))

@@ -23,3 +23,11 @@ def test_split_join_ships_heavy_rows_and_shuffles_the_others(spark):
     whole = sorted(map(str, facts.join(table, "k", "left").collect()))
     for heavy in (0, 7, 100):
         assert sorted(map(str, split_join(facts, table, ["k"], F.col("w"), heavy).collect())) == whole, heavy
+
+
+def test_split_join_never_broadcasts_the_other_rows(spark, capsys):
+    facts, table = spark.range(300).select("id", (F.col("id") % 60).alias("k")), spark.range(50).withColumnRenamed("id", "k")
+    for heavy, sent in ((0, 0), (7, 2)):
+        split_join(facts, table, ["k"], -F.col("k").cast("double"), heavy).explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and plan.count("BroadcastExchange") == sent, heavy
